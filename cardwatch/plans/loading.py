@@ -112,7 +112,7 @@ def ingest_landed_csv(spark: SparkSession, tables_dir: str, ingested_at: str | N
     """Full-refresh Bronze from the folder's landed deliveries; return the new Bronze table."""
     files = read_table(spark, tables_dir, "landed_files")
     lines = read_table(spark, tables_dir, "landed_lines")
-    wh = job_warehouse(spark, "ingest_landed_csv")
+    wh = job_warehouse(spark, "ingest_landed_csv", tables_dir)
     load_landed(files, lines, wh, ingested_at or latest_delivery_time(files))
     return wh.table("raw", "transactions").select(*BRONZE_COLUMNS)
 
@@ -126,7 +126,7 @@ def load_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_cell_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine unreadable cells into a table beside the load; return the quarantined cells."""
     lines = read_table(spark, tables_dir, "landed_lines")
-    wh = job_warehouse(spark, "csv_cell_errors")
+    wh = job_warehouse(spark, "csv_cell_errors", tables_dir)
     return wh.publish(landed.cell_errors(lines), "raw", "csv_cell_errors")
 
 
@@ -191,7 +191,7 @@ def latest_delivery_upsert(spark: SparkSession, tables_dir: str, batches: int =
     batch a Spark job over its deliveries); return Bronze after the last merge."""
     files = read_table(spark, tables_dir, "landed_files")
     lines = read_table(spark, tables_dir, "landed_lines")
-    wh = job_warehouse(spark, "latest_delivery_upsert")
+    wh = job_warehouse(spark, "latest_delivery_upsert", tables_dir)
     ranked = files.withColumn("batch", F.ntile(batches).over(Window.orderBy("delivered_at", "delivery_id")))
     for b in range(1, batches + 1):
         batch_files = ranked.filter(F.col("batch") == b).drop("batch")

@@ -27,7 +27,7 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish Bronze and the Silver staging view over it; return the rows the view shows."""
-    wh = job_warehouse(spark, "publish_staging_view")
+    wh = job_warehouse(spark, "publish_staging_view", tables_dir)
     wh.publish(read_bronze(spark, tables_dir), "raw", "transactions")
     by_target = {v: k for k, v in STAGING_NAMES.items()}
     sql = select_sql([(by_target[c], c) for c in STAGING_COLUMNS], wh.name("raw", "transactions"))
@@ -36,20 +36,20 @@ def publish_staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_fraud_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the Silver feature table in full; return it read back."""
-    wh = job_warehouse(spark, "build_fraud_features")
+    wh = job_warehouse(spark, "build_fraud_features", tables_dir)
     return wh.publish(models.fraud_features(staged(spark, tables_dir)), "silver", "int_fraud_features")
 
 
 def build_fraud_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the Gold fraud mart in full; return it read back."""
-    wh = job_warehouse(spark, "build_fraud_mart")
+    wh = job_warehouse(spark, "build_fraud_mart", tables_dir)
     mart = models.fraud_mart(models.fraud_features(staged(spark, tables_dir)))
     return wh.publish(mart, "gold", "fraud_mart")
 
 
 def build_reporting_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the Gold hourly report in full; return it read back."""
-    wh = job_warehouse(spark, "build_reporting_mart")
+    wh = job_warehouse(spark, "build_reporting_mart", tables_dir)
     return wh.publish(models.hourly_report(staged(spark, tables_dir)), "gold", "reporting_mart")
 
 
@@ -80,7 +80,7 @@ def hourly_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_mart_day_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the fraud mart as one folder per elapsed day (a null day included); return every row
     read back from those folders. A rerun replaces the folders."""
-    wh = job_warehouse(spark, "fraud_mart_day_export")
+    wh = job_warehouse(spark, "fraud_mart_day_export", tables_dir)
     feats = models.fraud_features(staged(spark, tables_dir))
     mart = models.fraud_mart(feats).withColumn("day", day_bucket("transaction_time_seconds"))
     path = f"{wh.root}/exports/fraud_mart_by_day"
@@ -91,7 +91,7 @@ def fraud_mart_day_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, amount totals and frauds of each layer after a build, and whether they match Bronze."""
-    wh = job_warehouse(spark, "layer_reconciliation")
+    wh = job_warehouse(spark, "layer_reconciliation", tables_dir)
     bronze = wh.publish(read_bronze(spark, tables_dir), "raw", "transactions")
     stg = models.stage_transactions(bronze)
     feats = wh.publish(models.fraud_features(stg), "silver", "int_fraud_features")
@@ -291,7 +291,7 @@ def raw_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 25 model checks over models built (and published) from the folder's Bronze rows."""
-    wh = job_warehouse(spark, "model_suite")
+    wh = job_warehouse(spark, "model_suite", tables_dir)
     stg = staged(spark, tables_dir)
     feats = wh.publish(models.fraud_features(stg), "silver", "int_fraud_features")
     mart = wh.publish(models.fraud_mart(feats), "gold", "fraud_mart")
@@ -310,10 +310,25 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     with their reasons."""
     from cardwatch.schema import COMPONENTS
 
-    wh = job_warehouse(spark, "quarantine_bad_rows")
+    wh = job_warehouse(spark, "quarantine_bad_rows", tables_dir)
     tagged = read_bronze(spark, tables_dir).withColumn("reasons", quality.quarantine_reasons(COMPONENTS))
     path = wh.write_candidate(tagged, "raw", "transactions_tagged")
     written = spark.read.parquet(path)
     clean = wh.publish(written.filter(F.size("reasons") == 0).drop("reasons"), "raw", "transactions_clean")
     quarantined = wh.publish(written.filter(F.size("reasons") > 0), "raw", "transactions_quarantine")
     return clean.withColumn("reasons", F.array().cast("array<string>")).unionByName(quarantined)
+
+
+# ---- learned score ------------------------------------------------------------------------------
+
+
+def fraud_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the classifier on day-0 labelled rows, save it, record the held-out ROC AUC, and
+    return every row with its fraud probability."""
+    from cardwatch.operators import classifier
+
+    wh = job_warehouse(spark, "fraud_probability_model", tables_dir)
+    scored, auc = classifier.train_and_score(read_bronze(spark, tables_dir), f"{wh.root}/models/fraud_probability")
+    metrics = spark.createDataFrame([("held_out_roc_auc", auc)], "metric string, value double")
+    wh.publish(metrics, "gold", "fraud_model_metrics")
+    return scored

@@ -10,6 +10,8 @@ their base table on every query, so they follow a swap without being rebuilt.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}/slot={slot}"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database(layer))
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
     def live_slot(self, layer: str, table: str) -> str | None:
         """The slot a table currently points at, or None if it is not published."""
@@ -91,16 +93,22 @@ def select_sql(columns: list[tuple[str, str]], source: str) -> str:
     return f"SELECT {cols} FROM {source}"
 
 
-def default_root(spark: SparkSession, job: str) -> str:
+def default_root(spark: SparkSession, job: str, scope: str = "") -> str:
     """Folder for a job's tables: ``cardwatch.warehouse.dir`` if set, else the session's
-    ``spark.sql.warehouse.dir``, then ``cardwatch/<job>`` below it."""
+    ``spark.sql.warehouse.dir``, then ``cardwatch/<job>/<scope digest>`` below it."""
     base = spark.conf.get("cardwatch.warehouse.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/cardwatch/{job}"
+    return f"{base.rstrip('/')}/cardwatch/{job}/{scope_tag(scope)}"
+
+
+def scope_tag(scope: str) -> str:
+    """Short stable tag of an input location, so that runs over different inputs never share
+    tables while reruns over the same input do."""
+    return hashlib.sha1(scope.encode()).hexdigest()[:10]
 
 
-def job_warehouse(spark: SparkSession, job: str) -> Warehouse:
-    """The warehouse a named job publishes to; its databases are prefixed with the job name."""
-    return Warehouse(spark, default_root(spark, job), prefix=f"{job}_")
+def job_warehouse(spark: SparkSession, job: str, scope: str = "") -> Warehouse:
+    """The warehouse a named job publishes to for one input; databases carry job and scope."""
+    return Warehouse(spark, default_root(spark, job, scope), prefix=f"{job}_{scope_tag(scope)}_")
 
 
 def count_rows(df: DataFrame) -> int:
