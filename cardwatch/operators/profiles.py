@@ -9,94 +9,77 @@ from cardwatch.functions.columns import count_where, day_bucket
 from cardwatch.schema import COMPONENTS, REQUIRED_COLUMNS
 
 
-def _stack(row: DataFrame, entries: list) -> DataFrame:
-    return row.select(F.inline(F.array(*entries)))
-
-
 def column_profile(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per numeric column (table order): nulls, NaN, negatives, zeros, and min, max, mean and
-    sample standard deviation over values that are neither null nor NaN. ``raw`` keeps NaN."""
+    sample standard deviation over values that are neither null nor NaN. ``raw`` keeps NaN.
+
+    Rows are unpivoted to (column, value) and aggregated per column. The partial aggregate runs
+    in the same task right after the unpivot, so the shuffle carries one row per column and task;
+    eight aggregates over one value column also compile far smaller than eight per column.
+    """
     cols = columns or REQUIRED_COLUMNS
-    exprs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        valid = F.when(~F.isnan(x), x)
-        exprs += [
-            count_where(x.isNull()).alias(f"nu{i}"),
-            count_where(F.isnan(x)).alias(f"na{i}"),
-            count_where(x < 0).alias(f"ng{i}"),
-            count_where(x == 0).alias(f"z{i}"),
-            F.min(valid).alias(f"mn{i}"),
-            F.max(valid).alias(f"mx{i}"),
-            F.avg(valid).alias(f"me{i}"),
-            F.stddev_samp(valid).alias(f"sd{i}"),
-        ]
-    row = raw.agg(*exprs)
     entries = [
-        F.struct(
-            F.lit(i).alias("pos"),
-            F.lit(c).alias("column_name"),
-            F.col(f"nu{i}").alias("nulls"),
-            F.col(f"na{i}").alias("nans"),
-            F.col(f"ng{i}").alias("negatives"),
-            F.col(f"z{i}").alias("zeros"),
-            F.col(f"mn{i}").alias("min"),
-            F.col(f"mx{i}").alias("max"),
-            F.col(f"me{i}").alias("mean"),
-            F.col(f"sd{i}").alias("stddev"),
-        )
+        F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x"))
         for i, c in enumerate(cols)
     ]
-    return _stack(row, entries).orderBy("pos").drop("pos")
+    x = F.col("x")
+    valid = F.when(~F.isnan(x), x)
+    per_column = (
+        raw.select(F.inline(F.array(*entries)))
+        .groupBy("pos", "column_name")
+        .agg(
+            count_where(x.isNull()).alias("nulls"),
+            count_where(F.isnan(x)).alias("nans"),
+            count_where(x < 0).alias("negatives"),
+            count_where(x == 0).alias("zeros"),
+            F.min(valid).alias("min"),
+            F.max(valid).alias("max"),
+            F.avg(valid).alias("mean"),
+            F.stddev_samp(valid).alias("stddev"),
+        )
+    )
+    return per_column.orderBy("pos").drop("pos")
+
+
+def _long(df: DataFrame, features: list[str], *keep: str) -> DataFrame:
+    """Rows unpivoted to (``feature``, ``x``), carrying the ``keep`` columns."""
+    entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features]
+    return df.select(*keep, F.inline(F.array(*entries)))
 
 
 def component_profile_by_label(bronze: DataFrame) -> DataFrame:
     """Per (label 0 or 1, feature V1..V28 or Amount): count, mean, sample stddev, min and max."""
     feats = [*COMPONENTS, "Amount"]
-    exprs = []
-    for i, c in enumerate(feats):
-        exprs += [
-            F.count(c).alias(f"n{i}"),
-            F.avg(c).alias(f"me{i}"),
-            F.stddev_samp(c).alias(f"sd{i}"),
-            F.min(c).alias(f"mn{i}"),
-            F.max(c).alias(f"mx{i}"),
-        ]
-    per_label = bronze.filter(F.col("Class").isin(0, 1)).groupBy(F.col("Class").alias("label")).agg(*exprs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col(f"n{i}").alias("n"),
-            F.col(f"me{i}").alias("mean"),
-            F.col(f"sd{i}").alias("stddev"),
-            F.col(f"mn{i}").alias("min"),
-            F.col(f"mx{i}").alias("max"),
+    labelled = bronze.filter(F.col("Class").isin(0, 1)).withColumn("label", F.col("Class"))
+    x = F.col("x")
+    return (
+        _long(labelled, feats, "label")
+        .groupBy("label", "feature")
+        .agg(
+            F.count(x).alias("n"),
+            F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("stddev"),
+            F.min(x).alias("min"),
+            F.max(x).alias("max"),
         )
-        for i, c in enumerate(feats)
-    ]
-    return per_label.select("label", F.inline(F.array(*entries)))
+    )
 
 
 def feature_drift_by_day(bronze: DataFrame, first_day: int = 0, second_day: int = 1) -> DataFrame:
     """Per feature: mean and sample stddev on two elapsed days and the standardized mean shift."""
     feats = [*COMPONENTS, "Amount"]
-    day = day_bucket("Time")
-    exprs = []
-    for i, c in enumerate(feats):
-        for tag, d in (("0", first_day), ("1", second_day)):
-            v = F.when(day == d, F.col(c))
-            exprs += [F.avg(v).alias(f"m{tag}_{i}"), F.stddev_samp(v).alias(f"s{tag}_{i}")]
-    row = bronze.filter(day.isin(first_day, second_day)).agg(*exprs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col(f"m0_{i}").alias("mean_0"),
-            F.col(f"m1_{i}").alias("mean_1"),
-            F.col(f"s0_{i}").alias("sd_0"),
-            F.col(f"s1_{i}").alias("sd_1"),
+    days = bronze.withColumn("day", day_bucket("Time")).filter(F.col("day").isin(first_day, second_day))
+    x0 = F.when(F.col("day") == first_day, F.col("x"))
+    x1 = F.when(F.col("day") == second_day, F.col("x"))
+    out = (
+        _long(days, feats, "day")
+        .groupBy("feature")
+        .agg(
+            F.avg(x0).alias("mean_0"),
+            F.avg(x1).alias("mean_1"),
+            F.stddev_samp(x0).alias("sd_0"),
+            F.stddev_samp(x1).alias("sd_1"),
         )
-        for i, c in enumerate(feats)
-    ]
-    out = _stack(row, entries)
+    )
     shift = F.when(F.col("sd_0").isNotNull() & (F.col("sd_0") != 0), (F.col("mean_1") - F.col("mean_0")) / F.col("sd_0"))
     return out.withColumn("shift", shift)

@@ -159,8 +159,9 @@ def raw_suite(
     max_rows: float | None = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """The 35 raw checks on Bronze rows (NaN already null) as result rows, one pass."""
+    # One aggregate row reshaped by ``inline`` keeps the checks in their listed order.
     res = evaluate(bronze, raw_checks(min_rows, max_rows), "transactions")
-    return res.orderBy("pos").select(*CHECK_RESULT_COLUMNS)
+    return res.select(*CHECK_RESULT_COLUMNS)
 
 
 # The model checks, per model: (table, [checks]).
@@ -223,7 +224,7 @@ def model_suite(models: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("tpos", "pos").select(*CHECK_RESULT_COLUMNS)
+    return out.select(*CHECK_RESULT_COLUMNS)
 
 
 def suite_passed(results: DataFrame) -> bool:
@@ -269,7 +270,6 @@ def null_profile(df: DataFrame) -> DataFrame:
     return (
         counts.select(F.inline(F.array(*entries)))
         .filter(F.col("null_count") > 0)
-        .orderBy("pos")
         .select("column_name", "null_count")
     )
 
