@@ -78,16 +78,19 @@ def load_landed(
     the write itself, without another scan.
     """
     report = LoadReport(columns=len(REQUIRED_COLUMNS))
-    audit = landed.load_file_audit(files, lines)
-    summary = audit.agg(
+    # The audit (one row per delivery) is written once and read back: the rejection report and
+    # the choice of counting deliveries then share it instead of re-deriving it from the lines.
+    audit = warehouse.publish(landed.delivery_audit(files, lines), "raw", "delivery_audit")
+    status = landed.file_status(audit)
+    summary = status.agg(
         F.sum("data_lines").alias("rows_read"),
-        F.collect_list(F.when(F.col("status") == "rejected", F.struct(*audit.columns))).alias("rejected"),
+        F.collect_list(F.when(F.col("status") == "rejected", F.struct(*status.columns))).alias("rejected"),
     ).first()
     report.rows_read = int(summary["rows_read"] or 0)
     for r in summary["rejected"]:
         report.rejected[int(r["delivery_id"])] = rejection_reason(r)
         log.warning("rejected delivery %s (%s): %s", r["delivery_id"], r["file_name"], report.rejected[r["delivery_id"]])
-    rows = landed.bronze_rows(files, lines, ts_literal(ingested_at))
+    rows = landed.bronze_rows(files, lines, ts_literal(ingested_at), audit)
     obs = Observation("bronze_load")
     observed = rows.observe(
         obs,
@@ -139,7 +142,9 @@ def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- incremental merge by file name -------------------------------------------------------------
 
 
-def merge_deliveries(warehouse: Warehouse, files: DataFrame, lines: DataFrame, table: str = "transactions_by_file") -> None:
+def merge_deliveries(
+    warehouse: Warehouse, files: DataFrame, lines: DataFrame, table: str = "transactions_by_file"
+) -> DataFrame:
     """Fold a batch of deliveries into Bronze so that each file name holds exactly the rows of its
     latest accepted delivery; rows carry ``file_name``, ``delivery_id``, ``line_no`` and the
     delivery time as ``ingested_at``.
@@ -150,7 +155,7 @@ def merge_deliveries(warehouse: Warehouse, files: DataFrame, lines: DataFrame, t
     """
     spark = files.sparkSession
     state_table = f"{table}_state"
-    audit = landed.delivery_audit(files, lines)
+    audit = warehouse.publish(landed.delivery_audit(files, lines), "raw", f"{table}_batch_audit")
     accepted = audit.filter("accepted").select("file_name", "delivery_id", "delivered_at")
     if warehouse.exists("raw", state_table):
         state = warehouse.table("raw", state_table)
@@ -179,6 +184,7 @@ def merge_deliveries(warehouse: Warehouse, files: DataFrame, lines: DataFrame, t
     rows_path = warehouse.write_candidate(merged, "raw", table)
     warehouse.promote("raw", table, rows_path)
     warehouse.promote("raw", state_table, state_path)
+    return audit
 
 
 def _upsert_schema() -> str:

@@ -23,8 +23,8 @@ FILE_COLUMNS = ["delivery_id", "file_name", "delivered_at", "n_bytes", "sha256"]
 def ingest_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     files = batch.select(*FILE_COLUMNS).dropDuplicates(["delivery_id"])
     lines = batch.filter(F.col("line_no").isNotNull()).select("delivery_id", "line_no", "line")
-    merge_deliveries(warehouse, files, lines)
-    rejected = landed.load_file_audit(files, lines).filter(F.col("status") == "rejected")
+    audit = merge_deliveries(warehouse, files, lines)
+    rejected = landed.file_status(audit).filter(F.col("status") == "rejected")
     (
         rejected.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
