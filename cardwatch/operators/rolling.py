@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.columns import hour_bucket, risk_score
+from cardwatch.functions.columns import hour_bucket, key_struct, risk_score
 from cardwatch.schema import BRONZE_COLUMNS, COMPONENTS
 
 T = "transaction_time_seconds"
@@ -127,6 +127,82 @@ def high_risk_queue(mart_with_components: DataFrame, per_hour: int = 10) -> Data
     )
 
 
+def positions_of(rows: DataFrame, candidates: DataFrame, group: str, order_cols: list[str]) -> DataFrame:
+    """Exact positions (1-based, in ``order_cols`` ascending, nulls last) of a few ``candidates``
+    within their group of ``rows``, without sorting ``rows``.
+
+    ``candidates`` carries ``_cand`` (a unique id) and is small (a few rows per group; it is
+    broadcast). Every row is compared with the candidates of its group only, and the matches are
+    counted right away in a partial aggregate, so no pair ever reaches a shuffle. Candidates with
+    identical keys take consecutive positions.
+    """
+    key = key_struct(order_cols)
+    cand = F.broadcast(
+        candidates.select("_cand", F.col(group).alias("_cg"), key.alias("_ck"), *[F.col(c).alias(f"_c_{c}") for c in order_cols])
+    )
+    keyed = rows.select(F.col(group).alias("_rg"), key.alias("_rk"))
+    pairs = keyed.join(cand, F.col("_rg").eqNullSafe(F.col("_cg")) & (F.col("_rk") <= F.col("_ck")), "inner")
+    counts = pairs.groupBy("_cand").agg(
+        F.count_if(F.col("_rk") < F.col("_ck")).alias("_smaller"),
+    )
+    same_key = Window.partitionBy("_cg", "_ck").orderBy("_cand")
+    placed = (
+        candidates.select("_cand", F.col(group).alias("_cg"), key.alias("_ck"))
+        .join(counts, "_cand", "left")
+        .select(
+            "_cand",
+            (F.lit(1) + F.coalesce(F.col("_smaller"), F.lit(0)) + F.row_number().over(same_key) - F.lit(1))
+            .cast("long")
+            .alias("position"),
+        )
+    )
+    return candidates.join(placed, "_cand", "inner")
+
+
+def high_risk_queue_unsorted(staged: DataFrame, per_hour: int = 10) -> DataFrame:
+    """Per hour, the ``per_hour`` largest HIGH-risk rows, without sorting the table.
+
+    HIGH needs velocity above 10 and an amount above 500. At most 10 rows of an hour have velocity
+    10 or less, so the answer lies among the hour's ``per_hour + 10`` largest rows with an amount
+    above 500. Those candidates are found with a per-task group limit, and only their velocities
+    are computed (:func:`positions_of`).
+    """
+    from cardwatch.functions.columns import HIGH_AMOUNT, HIGH_VELOCITY
+    from cardwatch.schema import VELOCITY_ORDER_STAGED
+
+    comps = [f"pca_feature_{i:02d}" for i in range(1, 29)]
+    hourly = staged.withColumn("transaction_hour", hour_bucket(T))
+    by_amount = [F.col(A).desc(), F.col(T).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in comps]]
+    w = Window.partitionBy("transaction_hour").orderBy(*by_amount)
+    # The candidate id is (hour, rank) under an order over every column, so only exact copies
+    # tie, and copies are interchangeable: the id is the same whichever evaluation computes it.
+    every_column = Window.partitionBy("transaction_hour").orderBy(
+        *by_amount, F.col("is_fraud").asc_nulls_last(), F.col("ingested_at").asc_nulls_last()
+    )
+    candidates = (
+        hourly.filter(F.col(A) > HIGH_AMOUNT)
+        .withColumn("_arank", F.row_number().over(every_column))
+        .filter(F.col("_arank") <= per_hour + HIGH_VELOCITY)
+        .withColumn(
+            "_cand",
+            F.concat_ws("|", F.coalesce(F.col("transaction_hour").cast("string"), F.lit("null")), F.col("_arank").cast("string")),
+        )
+    )
+    placed = positions_of(hourly, candidates, "transaction_hour", VELOCITY_ORDER_STAGED)
+    high = placed.filter(F.col("position") > HIGH_VELOCITY)
+    ranked = high.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= per_hour)
+    return ranked.select(
+        "transaction_hour",
+        F.col("rank").cast("int"),
+        T,
+        A,
+        "is_fraud",
+        F.col("position").alias("velocity_1h"),
+        "pca_feature_14",
+        "pca_feature_17",
+    )
+
+
 def top_amounts(bronze: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` largest transactions by amount, ranked; a global top-k (per-task top-k, then one
     small merge)."""

@@ -174,6 +174,12 @@ def hour_tier_score_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_risk_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, the ten largest HIGH-risk transactions, without sorting the table."""
+    return rolling.high_risk_queue_unsorted(staged(spark, tables_dir))
+
+
+def high_risk_queue_from_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same queue ranked from the full feature table (every row's exact velocity)."""
     feats = models.fraud_features(staged(spark, tables_dir))
     scored = feats.withColumn("risk_score", risk_score("velocity_1h", "transaction_amount"))
     return rolling.high_risk_queue(scored)

@@ -138,3 +138,13 @@ def test_models_keep_row_count_and_risk_counts_add_up(spark):
         F.sum("total_transactions"), F.sum(F.col("high_risk_count") + F.col("medium_risk_count") + F.col("low_risk_count"))
     ).first()
     assert totals[0] == totals[1] == 207
+
+
+def test_high_risk_queue_without_sort_equals_queue_from_features(spark, tables_root):
+    from cardwatch.plans import marts
+
+    for folder in ("sf0.01", "odd"):
+        tables_dir = f"{tables_root}/{folder}"
+        a = sorted(tuple(r) for r in marts.high_risk_queue(spark, tables_dir).collect())
+        b = sorted(tuple(r) for r in marts.high_risk_queue_from_features(spark, tables_dir).collect())
+        assert a == b and len(a) > 0
