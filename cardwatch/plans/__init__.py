@@ -1,12 +1,12 @@
-"""Jobs that read a data folder and return DataFrames, and reference SQL for their results."""
+"""Jobs that read a data folder and return DataFrames, and result SQL for their results."""
 
 from __future__ import annotations
 
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """DuckDB SQL stating the result of a job, by job name, over tables registered as views under
+def result_sql() -> dict[str, str]:
+    """SQL stating the result of a job, by job name (DuckDB dialect), over tables registered as views under
     their names. Used to test the Spark jobs against an independent statement of the answer."""
     folder = resources.files(__package__) / "sql"
     return {

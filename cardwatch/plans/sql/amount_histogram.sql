@@ -1,4 +1,4 @@
--- amount_histogram: reference result over the tables registered as views under their names (DuckDB).
+-- amount_histogram: the result of the job stated in SQL, over the tables registered as views under their names (DuckDB).
 WITH b AS (
   SELECT
     CASE WHEN lower(CAST("Time" AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE "Time" END AS "Time",

@@ -1,4 +1,4 @@
--- column_profile: reference result over the tables registered as views under their names (DuckDB).
+-- column_profile: the result of the job stated in SQL, over the tables registered as views under their names (DuckDB).
 SELECT column_name, nulls, nans, negatives, zeros, "min", "max", mean, stddev FROM (
 SELECT 0 AS pos, 'Time' AS column_name, CAST(count(*) FILTER (WHERE "Time" IS NULL) AS BIGINT) AS nulls,
   CAST(count(*) FILTER (WHERE coalesce(lower(CAST(CAST("Time" AS DOUBLE) AS VARCHAR)) LIKE '%nan%', false)) AS BIGINT) AS nans, CAST(count(*) FILTER (WHERE CAST("Time" AS DOUBLE) < 0 AND NOT coalesce(lower(CAST(CAST("Time" AS DOUBLE) AS VARCHAR)) LIKE '%nan%', false)) AS BIGINT) AS negatives,

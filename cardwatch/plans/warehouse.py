@@ -108,7 +108,8 @@ def scope_tag(scope: str) -> str:
 
 def job_warehouse(spark: SparkSession, job: str, scope: str = "") -> Warehouse:
     """The warehouse a named job publishes to for one input; databases carry job and scope."""
-    return Warehouse(spark, default_root(spark, job, scope), prefix=f"{job}_{scope_tag(scope)}_")
+    root = default_root(spark, job, scope)
+    return Warehouse(spark, root, prefix=f"{job}_{scope_tag(root)}_")
 
 
 def count_rows(df: DataFrame) -> int:
