@@ -302,3 +302,23 @@ def jdbc_source_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = ["LoadReport", "load_landed", "merge_deliveries", "read_bronze"]
+
+
+def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed delivery, the required columns its header lacks (a load stops on any)."""
+    files = read_table(spark, tables_dir, "landed_files")
+    lines = read_table(spark, tables_dir, "landed_lines")
+    audit = landed.load_file_audit(files, lines)
+    return audit.select("delivery_id", "file_name", "missing_columns").filter(F.size("missing_columns") > 0)
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a full-refresh load of the folder's deliveries read, rejected and loaded."""
+    files = read_table(spark, tables_dir, "landed_files")
+    lines = read_table(spark, tables_dir, "landed_lines")
+    wh = job_warehouse(spark, "load_audit", tables_dir)
+    rep = load_landed(files, lines, wh, latest_delivery_time(files))
+    return spark.createDataFrame(
+        [(rep.rows_read, rep.columns, rep.rows_loaded, len(rep.rejected), rep.fraud_rate_pct)],
+        "rows_read long, columns int, rows_loaded long, rejected_deliveries int, fraud_rate_pct double",
+    )

@@ -338,3 +338,84 @@ def fraud_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = spark.createDataFrame([("held_out_roc_auc", auc)], "metric string, value double")
     wh.publish(metrics, "gold", "fraud_model_metrics")
     return scored
+
+
+# ---- single operators over the folder's rows ----------------------------------------------------
+
+
+def ingest_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export columns of every row stamped with one load time for the whole batch (the
+    latest load time of the input, fixed once per run)."""
+    from cardwatch.plans.daily_run import latest_load_time
+    from cardwatch.plans.loading import ts_literal
+    from cardwatch.schema import BRONZE_COLUMNS
+
+    raw = read_bronze(spark, tables_dir)
+    ts = latest_load_time(raw)
+    return raw.drop("ingested_at").withColumn("ingested_at", ts_literal(ts)).select(*BRONZE_COLUMNS)
+
+
+def bronze_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows cast into the fixed Bronze schema and written to the raw layer's table, created if
+    absent; returns the table."""
+    from cardwatch.schema import BRONZE_SCHEMA
+
+    wh = job_warehouse(spark, "bronze_conform", tables_dir)
+    raw = read_table(spark, tables_dir, "card_txns")
+    typed = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMA.fields])
+    return wh.publish(typed, "raw", "transactions")
+
+
+def layer_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish Bronze and the staging view, then read the upstream model by its layer name."""
+    publish_staging_view(spark, tables_dir)
+    wh = job_warehouse(spark, "publish_staging_view", tables_dir)
+    return spark.table(wh.name("silver", "stg_transactions"))
+
+
+def hour_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cardwatch.functions.columns import hour_bucket as hour
+
+    return staged(spark, tables_dir).select("transaction_time_seconds", hour("transaction_time_seconds").alias("transaction_hour"))
+
+
+def amount_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cardwatch.functions.columns import amount_bucket as tier
+
+    return staged(spark, tables_dir).select("transaction_amount", tier("transaction_amount").alias("amount_bucket"))
+
+
+def risk_score_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Velocity, amount and the rule's score of every row."""
+    feats = models.fraud_features(staged(spark, tables_dir))
+    return feats.select("velocity_1h", "transaction_amount", risk_score("velocity_1h", "transaction_amount").alias("risk_score"))
+
+
+def binary_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose label is not exactly 0 or 1 (null counts), as checked before a load."""
+    raw = read_bronze(spark, tables_dir)
+    return raw.agg(quality.bad_label_count(raw).alias("bad_labels"), F.count(F.lit(1)).alias("rows"))
+
+
+def _raw_checks_named(spark: SparkSession, tables_dir: str, check: str) -> DataFrame:
+    return quality.raw_suite(read_bronze(spark, tables_dir)).filter(F.col("check_name") == check)
+
+
+def not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _raw_checks_named(spark, tables_dir, "not_null")
+
+
+def accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _raw_checks_named(spark, tables_dir, "accepted_values")
+
+
+def values_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _raw_checks_named(spark, tables_dir, "values_between")
+
+
+def unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The uniqueness check on the hourly report's hour."""
+    report = models.hourly_report(staged(spark, tables_dir))
+    return quality.evaluate(report, [quality.Check("unique", "transaction_hour")], "reporting_mart").select(
+        *quality.CHECK_RESULT_COLUMNS
+    )
