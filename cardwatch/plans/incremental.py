@@ -10,8 +10,9 @@ hour stay as they were. So each load is applied as
    partitioned by hour and written with dynamic partition overwrite, so the files of untouched
    hours are not rewritten.
 
-The same step serves a stream of Bronze rows (:mod:`cardwatch.streaming.hourly_report`), one
-micro-batch at a time.
+Recomputing a touched hour re-ranks all of its rows, which the per-row feature and mart tables
+need. The streaming report (:mod:`cardwatch.streaming.hourly_report`) needs only the report, and
+keeps additive sums and each hour's ten-row head instead.
 """
 
 from __future__ import annotations
