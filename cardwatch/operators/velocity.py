@@ -8,9 +8,10 @@ Two distributed forms are provided instead:
 
 * :func:`hourly_position` gives every row its exact position. Rows are range-partitioned and
   sorted on (hour, key), so a hot hour, or a hot time inside it, is cut across many tasks. Each
-  task numbers its rows; a small table of (task, hour) row counts turns those numbers into
-  positions within the hour. That table has at most one row per task plus one per hour; its size
-  is checked before it is broadcast, with a shuffle join beyond the limit.
+  task numbers its rows, and the numbered rows are checkpointed once. A small table of
+  (task, hour) row counts, read from the checkpoint, turns those numbers into positions within
+  the hour. That table has at most one row per task plus one per hour; its size is checked
+  before it is broadcast, with a shuffle join beyond the limit.
 * :func:`head_positions` keeps only rows at positions 1..k. The risk rule only looks at whether
   velocity exceeds 5 or 10, so aggregates need exact positions for the first few rows of each
   hour alone. A ``row_number() <= k`` filter is planned as a partial per-task group limit before
@@ -24,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import ensure_checkpoint_dir
+
 # Largest (task, hour) table that is broadcast to every task: 1 M rows of four numbers, ~40 MB.
 MAX_BROADCAST_GROUPS = 1_000_000
 
@@ -58,6 +61,11 @@ def hourly_position(
         .withColumn("_cw_part", F.spark_partition_id())
         .withColumn("_cw_pos", F.monotonically_increasing_id())
     )
+    # The rows and their (task, hour) counts must come from one and the same partitioning. The
+    # range bounds are drawn by sampling, and two evaluations of the plan may sample differently,
+    # so the sorted, numbered rows are checkpointed once and both branches read them.
+    ensure_checkpoint_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_cw_part", group).agg(
         F.min("_cw_pos").alias("_cw_first"), F.count(F.lit(1)).alias("_cw_n")
     )

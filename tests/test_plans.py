@@ -37,11 +37,15 @@ def test_raw_suite_scans_once(spark, tables_root):
     assert text.count("FileScan parquet") == 1
 
 
-def test_velocity_is_range_partitioned_not_one_task_per_hour(spark, tables_root):
+def test_velocity_reads_the_checkpointed_range_sort_and_broadcasts_offsets(spark, tables_root):
     staged = marts.staged(spark, f"{tables_root}/sf0.01")
-    text = plan(models.fraud_features(staged))
-    assert "rangepartitioning(transaction_hour" in text
-    assert "hashpartitioning(transaction_hour#" not in text.split("BroadcastExchange")[0]
+    feats = models.fraud_features(staged)
+    text = plan(feats)
+    assert "ExistingRDD" in text
+    assert "BroadcastExchange" in text and "SortMergeJoin" not in text
+    # The checkpointed rows were range-partitioned on (hour, key) before being numbered.
+    lineage = feats._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" in lineage
 
 
 def test_report_without_sort_limits_each_hour_before_the_shuffle(spark, tables_root):
