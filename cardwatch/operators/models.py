@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cardwatch.functions.columns import (
     HIGH_VELOCITY,
     amount_bucket,
-    count_where,
     exact_mean,
     hour_bucket,
     money,
@@ -23,7 +22,6 @@ from cardwatch.operators.velocity import hourly_position, weighted_positions
 from cardwatch.schema import (
     BRONZE_COLUMNS,
     FRAUD_MART_COLUMNS,
-    MART_COMPONENTS,
     STAGING_COLUMNS,
     STAGING_NAMES,
     VELOCITY_ORDER_STAGED,
@@ -131,17 +129,3 @@ def bronze_of_staged(staged: DataFrame) -> DataFrame:
     """Staged rows renamed back to Bronze names (inverse of :func:`stage_transactions`)."""
     return staged.select(*[F.col(STAGING_NAMES[c]).alias(c) for c in BRONZE_COLUMNS])
 
-
-__all__ = [
-    "MART_COMPONENTS",
-    "bronze_of_staged",
-    "count_where",
-    "fraud_features",
-    "fraud_mart",
-    "hourly_report",
-    "report_measures",
-    "reporting_mart",
-    "scored_rows",
-    "stage_transactions",
-    "with_hour_and_tier",
-]

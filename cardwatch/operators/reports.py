@@ -22,7 +22,7 @@ from cardwatch.functions.columns import (
     money,
     rate_pct,
 )
-from cardwatch.operators.models import hourly_report, report_measures, scored_rows
+from cardwatch.operators.models import scored_rows
 
 T = "transaction_time_seconds"
 A = "transaction_amount"
@@ -434,5 +434,3 @@ def fraud_rate_guard(staged: DataFrame, threshold: float = 5.0) -> DataFrame:
         F.coalesce(F.col("fraud_rate_pct") >= F.lit(threshold), F.lit(False)).alias("fails"),
     )
 
-
-__all__ = ["hourly_report", "report_measures"]

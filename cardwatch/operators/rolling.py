@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.columns import hour_bucket, key_struct, risk_score
-from cardwatch.schema import BRONZE_COLUMNS, COMPONENTS
+from cardwatch.functions.columns import HIGH_AMOUNT, HIGH_VELOCITY, hour_bucket, key_struct, risk_score
+from cardwatch.schema import BRONZE_COLUMNS, COMPONENTS, VELOCITY_ORDER_STAGED
 
 T = "transaction_time_seconds"
 A = "transaction_amount"
@@ -167,9 +167,6 @@ def high_risk_queue_unsorted(staged: DataFrame, per_hour: int = 10) -> DataFrame
     above 500. Those candidates are found with a per-task group limit, and only their velocities
     are computed (:func:`positions_of`).
     """
-    from cardwatch.functions.columns import HIGH_AMOUNT, HIGH_VELOCITY
-    from cardwatch.schema import VELOCITY_ORDER_STAGED
-
     comps = [f"pca_feature_{i:02d}" for i in range(1, 29)]
     hourly = staged.withColumn("transaction_hour", hour_bucket(T))
     by_amount = [F.col(A).desc(), F.col(T).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in comps]]

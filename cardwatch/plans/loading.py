@@ -301,8 +301,6 @@ def jdbc_source_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.raw_suite(normalize_nan(batch))
 
 
-__all__ = ["LoadReport", "load_landed", "merge_deliveries", "read_bronze"]
-
 
 def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed delivery, the required columns its header lacks (a load stops on any)."""

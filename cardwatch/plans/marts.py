@@ -10,10 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwatch.functions import columns
 from cardwatch.functions.columns import day_bucket, money, risk_score
-from cardwatch.operators import loads, models, profiles, quality, reports, rolling
+from cardwatch.operators import classifier, loads, models, profiles, quality, reports, rolling
+from cardwatch.plans.daily_run import latest_load_time
+from cardwatch.plans.loading import ts_literal
 from cardwatch.plans.warehouse import job_warehouse, select_sql
-from cardwatch.schema import FRAUD_MART_COLUMNS, STAGING_COLUMNS, STAGING_NAMES
+from cardwatch.schema import (
+    BRONZE_COLUMNS,
+    BRONZE_SCHEMA,
+    COMPONENTS,
+    FRAUD_MART_COLUMNS,
+    STAGING_COLUMNS,
+    STAGING_NAMES,
+)
 from cardwatch.sources.bronze import read_bronze, read_table
 
 
@@ -314,8 +324,6 @@ def expectation_table_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean rows and quarantined rows (with every reason) to their tables; return all rows
     with their reasons."""
-    from cardwatch.schema import COMPONENTS
-
     wh = job_warehouse(spark, "quarantine_bad_rows", tables_dir)
     tagged = read_bronze(spark, tables_dir).withColumn("reasons", quality.quarantine_reasons(COMPONENTS))
     path = wh.write_candidate(tagged, "raw", "transactions_tagged")
@@ -331,8 +339,6 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the classifier on day-0 labelled rows, save it, record the held-out ROC AUC, and
     return every row with its fraud probability."""
-    from cardwatch.operators import classifier
-
     wh = job_warehouse(spark, "fraud_probability_model", tables_dir)
     scored, auc = classifier.train_and_score(read_bronze(spark, tables_dir), f"{wh.root}/models/fraud_probability")
     metrics = spark.createDataFrame([("held_out_roc_auc", auc)], "metric string, value double")
@@ -346,10 +352,6 @@ def fraud_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export columns of every row stamped with one load time for the whole batch (the
     latest load time of the input, fixed once per run)."""
-    from cardwatch.plans.daily_run import latest_load_time
-    from cardwatch.plans.loading import ts_literal
-    from cardwatch.schema import BRONZE_COLUMNS
-
     raw = read_bronze(spark, tables_dir)
     ts = latest_load_time(raw)
     return raw.drop("ingested_at").withColumn("ingested_at", ts_literal(ts)).select(*BRONZE_COLUMNS)
@@ -358,8 +360,6 @@ def ingest_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows cast into the fixed Bronze schema and written to the raw layer's table, created if
     absent; returns the table."""
-    from cardwatch.schema import BRONZE_SCHEMA
-
     wh = job_warehouse(spark, "bronze_conform", tables_dir)
     raw = read_table(spark, tables_dir, "card_txns")
     typed = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMA.fields])
@@ -374,15 +374,11 @@ def layer_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hour_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cardwatch.functions.columns import hour_bucket as hour
-
-    return staged(spark, tables_dir).select("transaction_time_seconds", hour("transaction_time_seconds").alias("transaction_hour"))
+    return staged(spark, tables_dir).select("transaction_time_seconds", columns.hour_bucket("transaction_time_seconds").alias("transaction_hour"))
 
 
 def amount_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from cardwatch.functions.columns import amount_bucket as tier
-
-    return staged(spark, tables_dir).select("transaction_amount", tier("transaction_amount").alias("amount_bucket"))
+    return staged(spark, tables_dir).select("transaction_amount", columns.amount_bucket("transaction_amount").alias("amount_bucket"))
 
 
 def risk_score_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
