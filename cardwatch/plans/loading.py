@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 UPSERT_COLUMNS = ["file_name", "delivery_id", "line_no", *BRONZE_COLUMNS]
 
+# Rejected deliveries named in the log of one load (all of them are in the audit table).
+LOGGED_REJECTIONS = 1000
+
 
 @dataclass
 class LoadReport:
@@ -35,6 +38,7 @@ class LoadReport:
     rows_loaded: int = 0
     fraud_rate_pct: float | None = None
     null_counts: dict[str, int] = field(default_factory=dict)
+    rejected_count: int = 0
     rejected: dict[int, str] = field(default_factory=dict)
 
 
@@ -84,10 +88,12 @@ def load_landed(
     status = landed.file_status(audit)
     summary = status.agg(
         F.sum("data_lines").alias("rows_read"),
-        F.collect_list(F.when(F.col("status") == "rejected", F.struct(*status.columns))).alias("rejected"),
+        F.count_if(F.col("status") == "rejected").alias("rejected"),
     ).first()
     report.rows_read = int(summary["rows_read"] or 0)
-    for r in summary["rejected"]:
+    report.rejected_count = int(summary["rejected"])
+    # The audit table holds every delivery; the log names a bounded sample of the rejected ones.
+    for r in status.filter(F.col("status") == "rejected").orderBy("delivery_id").take(LOGGED_REJECTIONS):
         report.rejected[int(r["delivery_id"])] = rejection_reason(r)
         log.warning("rejected delivery %s (%s): %s", r["delivery_id"], r["file_name"], report.rejected[r["delivery_id"]])
     rows = landed.bronze_rows(files, lines, ts_literal(ingested_at), audit)
@@ -317,6 +323,6 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = job_warehouse(spark, "load_audit", tables_dir)
     rep = load_landed(files, lines, wh, latest_delivery_time(files))
     return spark.createDataFrame(
-        [(rep.rows_read, rep.columns, rep.rows_loaded, len(rep.rejected), rep.fraud_rate_pct)],
+        [(rep.rows_read, rep.columns, rep.rows_loaded, rep.rejected_count, rep.fraud_rate_pct)],
         "rows_read long, columns int, rows_loaded long, rejected_deliveries int, fraud_rate_pct double",
     )
