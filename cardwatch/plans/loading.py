@@ -11,7 +11,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import rate_pct
@@ -148,27 +150,66 @@ def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- incremental merge by file name -------------------------------------------------------------
 
 
-def merge_deliveries(
-    warehouse: Warehouse, files: DataFrame, lines: DataFrame, table: str = "transactions_by_file"
-) -> DataFrame:
+def export_day(file_name):
+    """The export day written in a delivery's file name (its first run of eight digits), or
+    ``unknown``; Bronze-by-file rows are partitioned by it."""
+    day = F.regexp_extract(file_name, r"([0-9]{8})", 1)
+    return F.when(day == "", F.lit("unknown")).otherwise(day)
+
+
+class FileBronze:
+    """Bronze rows by file name, in Parquet partitioned by export day, plus the small table of
+    each file name's counting delivery."""
+
+    def __init__(self, warehouse: Warehouse, table: str = "transactions_by_file"):
+        self.wh = warehouse
+        self.spark = warehouse.spark
+        self.table = table
+        self.state_table = f"{table}_state"
+        self.path = f"{warehouse.root}/raw/{table}_by_day"
+        self.staging = f"{warehouse.root}/raw/{table}_staging"
+
+    def read(self, path: str) -> DataFrame | None:
+        """Rows with their ``export_day`` (read with the fixed schema), or None if never written."""
+        schema = T.StructType([*_upsert_struct().fields, T.StructField("export_day", T.StringType())])
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return None
+
+    def rows(self) -> DataFrame:
+        """Current rows (marker rows of emptied days left out)."""
+        df = self.read(self.path)
+        if df is None:
+            return self.spark.createDataFrame([], _upsert_schema())
+        return df.filter(F.col("file_name").isNotNull()).select(*UPSERT_COLUMNS)
+
+    def rows_with_days(self) -> DataFrame | None:
+        return self.read(self.path)
+
+
+def merge_deliveries(warehouse: Warehouse, files: DataFrame, lines: DataFrame, table: str = "transactions_by_file") -> DataFrame:
     """Fold a batch of deliveries into Bronze so that each file name holds exactly the rows of its
     latest accepted delivery; rows carry ``file_name``, ``delivery_id``, ``line_no`` and the
-    delivery time as ``ingested_at``.
+    delivery time as ``ingested_at``. Returns the batch's delivery audit.
 
     The winner per file name is the latest (``delivered_at``, ``delivery_id``) over the current
     state and the batch's accepted deliveries, so merging is order- and batch-independent, and a
     rerun of a batch changes nothing. A rejected delivery never replaces rows.
+
+    Only the export days of file names whose delivery changed are rewritten: their new content
+    (kept rows plus the new deliveries' rows, and one marker row per day so that a day left
+    without rows is still replaced) is staged, then swapped in with dynamic partition overwrite.
+    Untouched days are not read or written.
     """
     spark = files.sparkSession
-    state_table = f"{table}_state"
+    store = FileBronze(warehouse, table)
     audit = warehouse.publish(landed.delivery_audit(files, lines), "raw", f"{table}_batch_audit")
     accepted = audit.filter("accepted").select("file_name", "delivery_id", "delivered_at")
-    if warehouse.exists("raw", state_table):
-        state = warehouse.table("raw", state_table)
-        current = warehouse.table("raw", table)
+    if warehouse.exists("raw", store.state_table):
+        state = warehouse.table("raw", store.state_table)
     else:
         state = spark.createDataFrame([], "file_name string, delivery_id bigint, delivered_at timestamp_ntz")
-        current = spark.createDataFrame([], _upsert_schema())
     latest_first = Window.partitionBy("file_name").orderBy(F.col("delivered_at").desc(), F.col("delivery_id").desc())
     winners = (
         state.withColumn("fresh", F.lit(False))
@@ -178,24 +219,50 @@ def merge_deliveries(
         .drop("rn")
     )
     changed = winners.join(state.select("delivery_id"), "delivery_id", "left_anti").filter("fresh")
+    changed = changed.withColumn("export_day", export_day(F.col("file_name")))
+    days = changed.select("export_day").distinct()
     new_rows = (
         landed.parsed_rows(lines)
-        .join(changed.select("delivery_id", "file_name", "delivered_at"), "delivery_id", "inner")
+        .join(changed.select("delivery_id", "file_name", "delivered_at", "export_day"), "delivery_id", "inner")
         .withColumn("ingested_at", F.col("delivered_at"))
-        .select(*UPSERT_COLUMNS)
+        .select(*UPSERT_COLUMNS, "export_day")
+    )
+    markers = days.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in _upsert_struct().fields], "export_day")
+    content = new_rows.unionByName(markers)
+    current = store.rows_with_days()
+    if current is not None:
+        kept = (
+            current.filter(F.col("file_name").isNotNull())
+            .join(F.broadcast(days), "export_day", "left_semi")
+            .join(changed.select("file_name"), "file_name", "left_anti")
+            .select(*UPSERT_COLUMNS, "export_day")
+        )
+        content = content.unionByName(kept)
+    content.write.mode("overwrite").partitionBy("export_day").parquet(store.staging)
+    (
+        store.read(store.staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("export_day")
+        .parquet(store.path)
     )
-    kept = current.join(changed.select("file_name"), "file_name", "left_anti")
-    merged = kept.select(*UPSERT_COLUMNS).unionByName(new_rows)
-    state_path = warehouse.write_candidate(winners.select("file_name", "delivery_id", "delivered_at"), "raw", state_table)
-    rows_path = warehouse.write_candidate(merged, "raw", table)
-    warehouse.promote("raw", table, rows_path)
-    warehouse.promote("raw", state_table, state_path)
+    warehouse.publish(winners.select("file_name", "delivery_id", "delivered_at"), "raw", store.state_table)
     return audit
 
 
-def _upsert_schema() -> str:
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in BRONZE_SCHEMA.fields)
-    return f"file_name string, delivery_id bigint, line_no int, {fields}"
+def _upsert_struct() -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("delivery_id", T.LongType()),
+            T.StructField("line_no", T.IntegerType()),
+            *BRONZE_SCHEMA.fields,
+        ]
+    )
+
+
+def _upsert_schema() -> T.StructType:
+    return _upsert_struct()
 
 
 def latest_delivery_upsert(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
@@ -209,7 +276,7 @@ def latest_delivery_upsert(spark: SparkSession, tables_dir: str, batches: int =
         batch_files = ranked.filter(F.col("batch") == b).drop("batch")
         batch_lines = lines.join(batch_files.select("delivery_id"), "delivery_id", "left_semi")
         merge_deliveries(wh, batch_files, batch_lines)
-    return wh.table("raw", "transactions_by_file").select(*UPSERT_COLUMNS)
+    return FileBronze(wh).rows()
 
 
 # ---- relational copies ---------------------------------------------------------------------------

@@ -121,8 +121,8 @@ def test_merge_is_independent_of_batching_and_order(spark, tmp_path):
         bf = files.filter(F.col("delivery_id") == did)
         loading.merge_deliveries(many, bf, lines.join(bf.select("delivery_id"), "delivery_id", "left_semi"))
     loading.merge_deliveries(many, files, lines)
-    a = one.table("raw", "transactions_by_file").select(*loading.UPSERT_COLUMNS)
-    b = many.table("raw", "transactions_by_file").select(*loading.UPSERT_COLUMNS)
+    a = loading.FileBronze(one).rows()
+    b = loading.FileBronze(many).rows()
     assert a.count() == 9
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert {r["delivery_id"] for r in a.collect()} == {2, 3, 4, 12}
