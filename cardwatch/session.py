@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock for timestamps without zone, adaptive execution to
-# size shuffles at run time, and ANSI arithmetic so that bad casts fail instead of turning null.
+# size shuffles at run time and split skewed joins, ANSI arithmetic so that bad casts fail
+# instead of turning null, and cleanup of checkpoint files once nothing references them.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
