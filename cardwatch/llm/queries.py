@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe, packing, token_files
+from cardwatch.llm import bpe, exact_dedup, packing, pivot_search, token_files, warc
 from cardwatch.llm.encoding import read_tokenizer
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -39,3 +39,22 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode_column("ids", tokenizer), 256).alias("decoded_sha256"),
     )
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stands for each group of documents that are equal but for white space."""
+    return exact_dedup.exact_copies(table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the web pages as compressed archives and lists the records read back from them."""
+    path = token_files.new_folder(spark, "archives")
+    warc.write_archives(table(spark, tables_dir, "pages"), path)
+    records = warc.read_archives(spark, path, payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    vectors = pivot_search.integer_vectors(table(spark, tables_dir, "embeddings"), scale=1024)
+    return pivot_search.top_products(vectors, "vec_id % 100 = 0")
