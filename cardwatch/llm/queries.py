@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe, exact_dedup, packing, pivot_search, token_files, warc
+from cardwatch.llm import bpe, exact_dedup, packing, pivot_search, pseudonyms, quality, token_files, warc
 from cardwatch.llm.encoding import read_tokenizer
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
+#: For corpora whose pseudonyms need not stay secret; others pass a key of their own.
+PUBLIC_KEY = b"pseudonyms of a published corpus"
+#: A quarter of the documents, by the checksum of the doc_id, is never learned from.
+HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +62,16 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector."""
     vectors = pivot_search.integer_vectors(table(spark, tables_dir, "embeddings"), scale=1024)
     return pivot_search.top_products(vectors, "vec_id % 100 = 0")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, from a classifier trained on the labels not held out."""
+    docs = table(spark, tables_dir, "documents")
+    model = quality.train(docs, table(spark, tables_dir, "labels"), ~F.expr(HELD_OUT))
+    scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), quality.score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.CUT).cast("int"))
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents with their personal data and secrets replaced by pseudonyms."""
+    return pseudonyms.pseudonymize_documents(table(spark, tables_dir, "documents"), PUBLIC_KEY)
