@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe, exact_dedup, packing, pivot_search, pseudonyms, quality, token_files, warc
+from cardwatch.llm import (
+    bpe,
+    exact_dedup,
+    near_duplicates,
+    packing,
+    pivot_search,
+    pseudonyms,
+    quality,
+    token_files,
+    warc,
+)
 from cardwatch.llm.encoding import read_tokenizer
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -75,3 +85,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents with their personal data and secrets replaced by pseudonyms."""
     return pseudonyms.pseudonymize_documents(table(spark, tables_dir, "documents"), PUBLIC_KEY)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))

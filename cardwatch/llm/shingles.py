@@ -53,9 +53,9 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np
         if b - a >= width:
             out.append(np.unique(hashes[a : b - width + 1]))
         elif b > a:
-            whole = np.uint64(b - a)
-            for key in keys[a:b]:
-                whole = (whole * _STEP + key) & np.uint64(0xFFFFFFFFFFFFFFFF)
+            whole = b - a
+            for key in keys[a:b].tolist():
+                whole = (whole * int(_STEP) + key) % 2**64
             out.append(mixed(np.array([whole], np.uint64)))
         else:
             out.append(np.zeros(0, np.uint64))
