@@ -149,22 +149,26 @@ def _candidates(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
             yield from _table({"bucket": [-1 - int(known[0]) % buckets] if len(known) else [-1], "sizes": [b""], **counts}, _ENTRIES).to_batches()
 
     def shared(rows: pa.Table) -> pa.Table:
-        """How many of each document's shingles others have."""
-        schema = "doc_id long, shared long"
+        """How many of each document's shingles others have, dealt by document."""
         if rows.column("bucket")[0].as_py() < 0:
             docs = np.frombuffer(b"".join(rows.column("docs").to_pylist()), np.int64)
-            return _table({"doc_id": docs, "shared": np.frombuffer(b"".join(rows.column("hashes").to_pylist()), np.int64)}, schema)
-        hashes, docs, owner = _entries(rows)
-        runs = _runs(hashes)
-        if not len(runs):
-            return _table({"doc_id": [], "shared": []}, schema)
-        several = np.minimum.reduceat(owner, runs) != np.maximum.reduceat(owner, runs)
-        both = np.repeat(several, np.diff(np.append(runs, len(hashes)))) & (docs >= 0)
-        found, n = np.unique(docs[both], return_counts=True)
-        return _table({"doc_id": found, "shared": n}, schema)
+            n = np.frombuffer(b"".join(rows.column("hashes").to_pylist()), np.uint64)
+        else:
+            hashes, docs, owner = _entries(rows)
+            runs = _runs(hashes)
+            several = np.minimum.reduceat(owner, runs) != np.maximum.reduceat(owner, runs)
+            both = np.repeat(several, np.diff(np.append(runs, len(hashes)))) & (docs >= 0)
+            docs, n = np.unique(docs[both], return_counts=True)
+        return _deal(n, docs, np.zeros(len(docs)), buckets, by=docs)
+
+    def total(rows: pa.Table) -> pa.Table:
+        n, docs, _ = _entries(rows)
+        found, place = np.unique(docs, return_inverse=True)
+        return _table({"doc_id": found, "shared": np.bincount(place, n).astype(np.int64)}, "doc_id long, shared long")
 
     counts = sets.filter("key IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "key", "some").mapInArrow(deal, _ENTRIES)
-    counts = counts.groupBy("bucket").applyInArrow(shared, "doc_id long, shared long").groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    counts = counts.groupBy("bucket").applyInArrow(shared, _ENTRIES)
+    counts = counts.groupBy("bucket").applyInArrow(total, "doc_id long, shared long")
     sizes = sets.select("doc_id", "size", (F.octet_length("some") / 8).alias("tried"))
     alike = sizes.join(counts, "doc_id").filter(F.col("tried") - F.col("shared") <= F.floor(F.col("size") * (100 - percent) / 100))
     return alike.join(first, "doc_id", "left_semi").select("doc_id").distinct()
