@@ -68,23 +68,20 @@ def may_differ(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     return (size + size * 100 // percent) * (100 - percent) // (100 + percent)
 
 
-def set_table(docs: DataFrame, width: int, percent: int, doc_id: str, text: str) -> DataFrame:
-    """doc_id, size and key of each shingle set, and its smallest hashes: more than a similar
-    set may lack. Sets of no shingle have no key.
-    """
-    schema = "doc_id long, size long, key binary, some binary"
+def set_table(texts: DataFrame, width: int) -> DataFrame:
+    """doc_id, size and key of each shingle set; sets of no shingle have no key."""
+    schema = "doc_id long, size long, key binary"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, key, some = [], [], []
-            for _, x in _sets(batch.column(1), width):
-                size.append(len(x))
-                key.append(blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None)
-                some.append(x[: may_lack(len(x), percent) * 7 // 5 + 3].tobytes())
-            columns = {"doc_id": batch.column(0), "size": size, "key": key, "some": some}
-            yield from _table(columns, schema).to_batches()
+            size, key = zip(*((len(x), _key(x)) for _, x in _sets(batch.column(1), width)), strict=True) if len(batch) else ((), ())
+            yield from _table({"doc_id": batch.column(0), "size": size, "key": key}, schema).to_batches()
+
+    return texts.mapInArrow(rows, schema)
 
-    return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(rows, schema)
+
+def _key(x: np.ndarray) -> bytes | None:
+    return blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None
 
 
 def _deal(hashes: np.ndarray, docs: np.ndarray, sizes: np.ndarray, buckets: int, by: np.ndarray | None = None) -> pa.Table:
@@ -115,20 +112,31 @@ def _runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _candidates(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """doc_id of the documents without too many shingles of their own, one for each distinct set."""
-    first = sets.filter("key IS NOT NULL AND doc_id IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+def _candidates(docs: DataFrame, sets: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+    """doc_id of the documents without too many shingles of their own.
+
+    Each document sends its smallest hashes, more than a similar set may lack; if too many of them
+    are its own, it can't be similar to any other.
+    """
+
+    def tried(size: int) -> int:
+        return min(size, may_lack(size, percent) * 7 // 5 + 3)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Of equal sets in a batch, the first document speaks for all.
-            rows = batch.to_pandas().sort_values("doc_id").drop_duplicates("key")
-            found = [np.frombuffer(x, np.uint64) for x in rows["some"]]
-            if not found:
+            first: dict[bytes, tuple[int, np.ndarray]] = {}
+            names = batch.column(0).to_pylist()
+            for i, x in _sets(batch.column(1), width):
+                key = _key(x)
+                if key and names[i] is not None and (key not in first or names[i] < first[key][0]):
+                    first[key] = names[i], x[: tried(len(x))].copy()
+            if not first:
                 continue
+            found = [x for _, x in first.values()]
             count = [len(x) for x in found]
-            hashes, docs = np.concatenate(found), np.repeat(rows["doc_id"].to_numpy(), count)
-            owner = np.repeat(np.frombuffer(b"".join(k[:4] for k in rows["key"]), np.int32), count)
+            hashes, docs = np.concatenate(found), np.repeat([n for n, _ in first.values()], count)
+            owner = np.repeat(np.frombuffer(b"".join(k[:4] for k in first), np.int32), count)
             # A shingle that several sets of the batch have is common: they know, and one row tells others.
             order = np.argsort(hashes, kind="stable")
             runs = _runs(hashes[order])
@@ -166,12 +174,12 @@ def _candidates(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
         found, place = np.unique(docs, return_inverse=True)
         return _table({"doc_id": found, "shared": np.bincount(place, n).astype(np.int64)}, "doc_id long, shared long")
 
-    counts = sets.filter("key IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "key", "some").mapInArrow(deal, _ENTRIES)
+    counts = docs.mapInArrow(deal, _ENTRIES)
     counts = counts.groupBy("bucket").applyInArrow(shared, _ENTRIES)
     counts = counts.groupBy("bucket").applyInArrow(total, "doc_id long, shared long")
-    sizes = sets.select("doc_id", "size", (F.octet_length("some") / 8).alias("tried"))
-    alike = sizes.join(counts, "doc_id").filter(F.col("tried") - F.col("shared") <= F.floor(F.col("size") * (100 - percent) / 100))
-    return alike.join(first, "doc_id", "left_semi").select("doc_id").distinct()
+    lack = F.floor(F.col("size") * (100 - percent) / 100)
+    own = F.least("size", F.floor(lack * 7 / 5) + 3) - F.col("shared")
+    return sets.join(counts, "doc_id").filter(own <= lack).select("doc_id").distinct()
 
 
 def sketch_words(x: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -298,7 +306,13 @@ def near_duplicates(
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sets = set_table(docs, width, percent, doc_id, text).checkpoint()
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    sets = set_table(texts, width).checkpoint()
+    copies = sets.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    # Read back from storage, both sides of the join are shuffled for it, and Spark splits large groups.
+    copies = copies.filter("n > 1").drop("n").checkpoint()
+    sets = sets.join(copies, "key", "left").select("doc_id", "size", "key", F.coalesce("first", "doc_id").alias("first"))
+    distinct_sets = sets.filter("size > 0 AND doc_id = first")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -306,13 +320,9 @@ def near_duplicates(
             columns = {"doc_id": batch.column(0), "size": [len(x) for x in found], "shingles": [x.tobytes() for x in found]}
             yield from _table(columns, "doc_id long, size long, shingles binary").to_batches()
 
-    alike = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).join(
-        _candidates(sets, percent, buckets), "doc_id"
-    )
+    alike = texts.join(_candidates(texts, distinct_sets, width, percent, buckets), "doc_id")
     shingles = alike.mapInArrow(shingled, "doc_id long, size long, shingles binary").checkpoint()
     families = connected_components(_families(shingles, percent, buckets))
     components = connected_components(_links(shingles, families, percent))
-    first = sets.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("first"))
-    joined = sets.select("doc_id", "size", "key").join(first, "key", "left")
-    joined = joined.join(components.withColumnRenamed("node", "first"), "first", "left")
-    return joined.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id"))
+    joined = sets.join(components.withColumnRenamed("node", "first"), "first", "left")
+    return joined.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
