@@ -1,7 +1,7 @@
 """Load-level diagnostics on Bronze: repeated rows, redelivered rows, late rows and per-load summaries.
 
 Loads are the distinct ``ingested_at`` values; there is one per daily run, so per-load tables are
-small and are joined back by broadcast.
+small; adaptive execution chooses how they are joined back.
 """
 
 from __future__ import annotations
@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from cardwatch.functions.columns import count_where, nan_to_null
 from cardwatch.schema import BRONZE_COLUMNS, REQUIRED_COLUMNS
 
-# Loads are daily; more distinct load times than this would not be broadcast.
-MAX_BROADCAST_LOADS = 1_000_000
-
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in all 32 columns (null = null, NaN = NaN) and their size."""
@@ -35,10 +32,6 @@ def redelivered_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _small(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def late_rows(raw: DataFrame) -> DataFrame:
     """Rows whose time is below the largest time of any strictly earlier load, with that
     ``watermark`` and ``lag_seconds``. Values are returned as loaded."""
@@ -46,7 +39,6 @@ def late_rows(raw: DataFrame) -> DataFrame:
     per_load = raw.groupBy("ingested_at").agg(F.max(time).alias("load_max"))
     earlier = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_load.select(F.col("ingested_at").alias("_load"), F.max("load_max").over(earlier).alias("watermark"))
-    marks = _small(marks, MAX_BROADCAST_LOADS)
     joined = raw.join(marks, raw["ingested_at"] == marks["_load"], "inner")
     late = joined.filter(time.isNotNull() & (time < F.col("watermark")))
     return late.select(*BRONZE_COLUMNS, "watermark", (F.col("watermark") - F.col("Time")).alias("lag_seconds"))

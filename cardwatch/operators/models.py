@@ -106,7 +106,10 @@ def reporting_mart(mart: DataFrame) -> DataFrame:
 
 
 def scored_rows(staged: DataFrame, k: int = HIGH_VELOCITY) -> DataFrame:
-    """Staged rows with hour, tier, ``risk_score`` and ``weight``, without sorting the table.
+    """Staged rows with hour, tier, ``risk_score`` and ``weight``, for aggregates over the score.
+
+    Rows are ranked by time, amount and label only. Rows equal in these may swap places, which no
+    aggregate of these columns shows, and the scan needs no other column.
 
     Velocity is exact for the first ``k`` rows of each hour and null (meaning "above k") for the
     rest; ``risk_score`` is exact for every row when k >= 10. Aggregate with ``weight``: see
@@ -114,7 +117,7 @@ def scored_rows(staged: DataFrame, k: int = HIGH_VELOCITY) -> DataFrame:
     """
     if k < HIGH_VELOCITY:
         raise ValueError("the risk rule needs exact velocities up to 10")
-    rows = weighted_positions(with_hour_and_tier(staged), "transaction_hour", VELOCITY_ORDER_STAGED, k)
+    rows = weighted_positions(with_hour_and_tier(staged), "transaction_hour", VELOCITY_ORDER_STAGED[:3], k)
     capped = F.coalesce(F.col("velocity_1h"), F.lit(k + 1))
     return rows.withColumn("risk_score", risk_score(capped, "transaction_amount"))
 
@@ -123,9 +126,3 @@ def hourly_report(staged: DataFrame) -> DataFrame:
     """The hourly report straight from staged rows, equal to ``reporting_mart`` of the fraud mart
     but without the full per-hour sort: one scan aggregates, one scan finds each hour's head."""
     return scored_rows(staged).groupBy("transaction_hour").agg(*report_measures(F.col("weight")))
-
-
-def bronze_of_staged(staged: DataFrame) -> DataFrame:
-    """Staged rows renamed back to Bronze names (inverse of :func:`stage_transactions`)."""
-    return staged.select(*[F.col(STAGING_NAMES[c]).alias(c) for c in BRONZE_COLUMNS])
-

@@ -38,7 +38,9 @@ def column_profile(raw: DataFrame, columns: list[str] | None = None) -> DataFram
             F.stddev_samp(valid).alias("stddev"),
         )
     )
-    return per_column.orderBy("pos").drop("pos")
+    names = raw.sparkSession.createDataFrame(list(enumerate(cols)), "pos int, column_name string")
+    whole = names.join(per_column.drop("pos"), "column_name", "left").na.fill(0, ["nulls", "nans", "negatives", "zeros"])
+    return whole.orderBy("pos").select(*per_column.drop("pos").columns)
 
 
 def _long(df: DataFrame, features: list[str], *keep: str) -> DataFrame:
@@ -82,4 +84,5 @@ def feature_drift_by_day(bronze: DataFrame, first_day: int = 0, second_day: int
         )
     )
     shift = F.when(F.col("sd_0").isNotNull() & (F.col("sd_0") != 0), (F.col("mean_1") - F.col("mean_0")) / F.col("sd_0"))
-    return out.withColumn("shift", shift)
+    names = bronze.sparkSession.createDataFrame([(f,) for f in feats], "feature string")
+    return names.join(out, "feature", "left").withColumn("shift", shift)

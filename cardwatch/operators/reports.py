@@ -78,9 +78,12 @@ def risk_breakdown(staged: DataFrame) -> DataFrame:
     """Rows and summed labels per risk score, ordered by score name."""
     rows = scored_rows(staged)
     w = F.col("weight")
+    # Rows that were moved to another score have cancelled out; without other labels there is no sum.
+    labelled = F.sum(F.when(F.col(L).isNotNull(), w)) > 0
+    cases = F.when(labelled, F.sum(F.col(L) * w).cast("long"))
     return (
         rows.groupBy("risk_score")
-        .agg(F.sum(w).cast("long").alias("transactions"), F.sum(F.col(L) * w).cast("long").alias("fraud_cases"))
+        .agg(F.sum(w).cast("long").alias("transactions"), cases.alias("fraud_cases"))
         .filter(F.col("transactions") > 0)
         .orderBy("risk_score")
     )

@@ -15,13 +15,6 @@ from cardwatch.schema import BRONZE_COLUMNS, COMPONENTS, VELOCITY_ORDER_STAGED
 T = "transaction_time_seconds"
 A = "transaction_amount"
 
-# Largest per-time table that is broadcast back to the rows.
-MAX_BROADCAST_TIMES = 5_000_000
-
-
-def _small(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def rolling_counts(times: DataFrame, time_col: str, window: float = 3600.0) -> DataFrame:
     """Per distinct time t (input: ``time_col`` and its row count ``n``): rows with time in
@@ -65,7 +58,7 @@ def true_rolling_velocity(staged: DataFrame, window: float = 3600.0) -> DataFram
     """Per row with a time: rows (itself and repeats included) in the preceding ``window`` seconds."""
     timed = staged.filter(F.col(T).isNotNull())
     per_time = timed.groupBy(T).agg(F.count(F.lit(1)).alias("n"))
-    counts = _small(rolling_counts(per_time, T, window), MAX_BROADCAST_TIMES)
+    counts = rolling_counts(per_time, T, window)
     return timed.join(counts, T, "inner").select(
         F.col(T).alias("Time"), F.col(A).alias("Amount"), F.col("is_fraud").alias("Class"), "rolling_count"
     )
@@ -85,7 +78,7 @@ def velocity_score_stability(staged: DataFrame) -> DataFrame:
         (F.lit(1) + F.coalesce(F.sum("n").over(before), F.lit(0))).cast("long").alias("lo"),
         "n",
     ).withColumn("hi", (F.col("lo") - 1 + F.col("n")).cast("long"))
-    ranges = _small(ranges.drop("n"), MAX_BROADCAST_TIMES)
+    ranges = ranges.drop("n")
     joined = hourly.join(
         ranges,
         hourly["transaction_hour"].eqNullSafe(ranges["_h"]) & hourly[T].eqNullSafe(ranges["_t"]),

@@ -10,8 +10,7 @@ Two distributed forms are provided instead:
   sorted on (hour, key), so a hot hour, or a hot time inside it, is cut across many tasks. Each
   task numbers its rows, and the numbered rows are checkpointed once. A small table of
   (task, hour) row counts, read from the checkpoint, turns those numbers into positions within
-  the hour. That table has at most one row per task plus one per hour; its size is checked
-  before it is broadcast, with a shuffle join beyond the limit.
+  the hour. That table has at most one row per task plus one per hour.
 * :func:`head_positions` keeps only rows at positions 1..k. The risk rule only looks at whether
   velocity exceeds 5 or 10, so aggregates need exact positions for the first few rows of each
   hour alone. A ``row_number() <= k`` filter is planned as a partial per-task group limit before
@@ -27,9 +26,6 @@ from pyspark.sql import functions as F
 
 from cardwatch.session import ensure_checkpoint_dir
 
-# Largest (task, hour) table that is broadcast to every task: 1 M rows of four numbers, ~40 MB.
-MAX_BROADCAST_GROUPS = 1_000_000
-
 
 def _ordering(group: str, order_cols: list[str], extra: list[Column] | None = None) -> list[Column]:
     return [F.col(group).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in order_cols], *(extra or [])]
@@ -41,7 +37,6 @@ def hourly_position(
     order_cols: list[str],
     out: str = "velocity_1h",
     num_partitions: int | None = None,
-    max_broadcast_groups: int = MAX_BROADCAST_GROUPS,
 ) -> DataFrame:
     """Add ``out``: the exact 1-based position of each row within ``group`` under ``order_cols``
     ascending with nulls last. Rows equal in every ordering column take consecutive positions.
@@ -76,11 +71,6 @@ def hourly_position(
         "_cw_first",
         F.coalesce(F.sum("_cw_n").over(before), F.lit(0)).alias("_cw_offset"),
     )
-    # Each task covers one contiguous key range, so (task, group) pairs number at most
-    # tasks + groups - 1. Count the groups to prove the bound before broadcasting.
-    n_groups = df.select(group).distinct().count()
-    if n_parts + n_groups <= max_broadcast_groups:
-        offsets = F.broadcast(offsets)
     joined = tagged.join(
         offsets,
         (tagged["_cw_part"] == offsets["_cw_opart"]) & tagged[group].eqNullSafe(offsets["_cw_ogroup"]),

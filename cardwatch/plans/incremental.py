@@ -27,9 +27,6 @@ from cardwatch.plans.warehouse import Warehouse, job_warehouse
 from cardwatch.schema import BRONZE_COLUMNS, FEATURE_COLUMNS, FRAUD_MART_COLUMNS, REPORT_COLUMNS
 from cardwatch.sources.bronze import normalize_nan, read_bronze
 
-# Largest set of touched hours that is broadcast into the recomputation.
-MAX_BROADCAST_HOURS = 1_000_000
-
 
 class HourlyTables:
     """Paths of the hour-partitioned history, feature, mart and report tables under a warehouse."""
@@ -84,8 +81,6 @@ def apply_batch(tables: HourlyTables, rows: DataFrame, batch_key: str) -> None:
     history = normalize_nan(tables.history_rows())
 
     touched = rows.select(hour_bucket("Time").alias("transaction_hour")).distinct()
-    if touched.count() <= MAX_BROADCAST_HOURS:
-        touched = F.broadcast(touched)
     staged = models.stage_transactions(history).withColumn("transaction_hour", hour_bucket("transaction_time_seconds"))
     affected = staged.join(
         touched.withColumnRenamed("transaction_hour", "_h"),

@@ -12,7 +12,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
@@ -27,9 +27,6 @@ log = logging.getLogger(__name__)
 
 UPSERT_COLUMNS = ["file_name", "delivery_id", "line_no", *BRONZE_COLUMNS]
 
-# Rejected deliveries named in the log of one load (all of them are in the audit table).
-LOGGED_REJECTIONS = 1000
-
 
 @dataclass
 class LoadReport:
@@ -41,7 +38,7 @@ class LoadReport:
     fraud_rate_pct: float | None = None
     null_counts: dict[str, int] = field(default_factory=dict)
     rejected_count: int = 0
-    rejected: dict[int, str] = field(default_factory=dict)
+    rejected: DataFrame | None = None
 
 
 def ts_literal(ts: str):
@@ -55,17 +52,16 @@ def latest_delivery_time(files: DataFrame) -> str:
     return row["t"] if row and row["t"] else "1970-01-01 00:00:00"
 
 
-def rejection_reason(row) -> str:
-    parts = []
-    if row["missing_columns"]:
-        parts.append("missing columns " + ", ".join(row["missing_columns"]))
-    if row["extra_columns"]:
-        parts.append("extra columns " + ", ".join(row["extra_columns"]))
-    if row["bad_cells"]:
-        parts.append(f"{row['bad_cells']} unreadable cells")
-    if row["bad_labels"]:
-        parts.append(f"{row['bad_labels']} labels not 0 or 1")
-    return "; ".join(parts) or "repeated column names"
+def rejection_reason() -> Column:
+    """Why an audited delivery was rejected, in words."""
+    parts = [
+        F.when(F.size("missing_columns") > 0, F.concat(F.lit("missing columns "), F.array_join("missing_columns", ", "))),
+        F.when(F.size("extra_columns") > 0, F.concat(F.lit("extra columns "), F.array_join("extra_columns", ", "))),
+        F.when(F.col("bad_cells") > 0, F.concat("bad_cells", F.lit(" unreadable cells"))),
+        F.when(F.col("bad_labels") > 0, F.concat("bad_labels", F.lit(" labels not 0 or 1"))),
+    ]
+    text = F.concat_ws("; ", *parts)
+    return F.when(text == "", "repeated column names").otherwise(text).alias("reason")
 
 
 def load_landed(
@@ -78,7 +74,7 @@ def load_landed(
     """Full refresh of Bronze from landed deliveries.
 
     Files missing a required column, carrying an extra column, holding unreadable cells or labels
-    other than 0 and 1 are rejected (and named in the report) before anything is written. The new
+    other than 0 and 1 are rejected (``rejected`` lists them all) before anything is written. The new
     Bronze rows go to the table's idle slot; only a finished write is published, so a failed load
     leaves the published table untouched. Row count, null counts and fraud rate are observed on
     the write itself, without another scan.
@@ -94,10 +90,9 @@ def load_landed(
     ).first()
     report.rows_read = int(summary["rows_read"] or 0)
     report.rejected_count = int(summary["rejected"])
-    # The audit table holds every delivery; the log names a bounded sample of the rejected ones.
-    for r in status.filter(F.col("status") == "rejected").orderBy("delivery_id").take(LOGGED_REJECTIONS):
-        report.rejected[int(r["delivery_id"])] = rejection_reason(r)
-        log.warning("rejected delivery %s (%s): %s", r["delivery_id"], r["file_name"], report.rejected[r["delivery_id"]])
+    report.rejected = status.filter(F.col("status") == "rejected").select("delivery_id", "file_name", rejection_reason())
+    if report.rejected_count:
+        log.warning("rejected %d deliveries; see %s", report.rejected_count, warehouse.name("raw", "delivery_audit"))
     rows = landed.bronze_rows(files, lines, ts_literal(ingested_at), audit)
     obs = Observation("bronze_load")
     observed = rows.observe(
@@ -222,8 +217,7 @@ def merge_deliveries(warehouse: Warehouse, files: DataFrame, lines: DataFrame, t
     changed = changed.withColumn("export_day", export_day(F.col("file_name")))
     days = changed.select("export_day").distinct()
     new_rows = (
-        landed.parsed_rows(lines)
-        .join(changed.select("delivery_id", "file_name", "delivered_at", "export_day"), "delivery_id", "inner")
+        landed.rows_of(lines, changed.select("delivery_id", "file_name", "delivered_at", "export_day"))
         .withColumn("ingested_at", F.col("delivered_at"))
         .select(*UPSERT_COLUMNS, "export_day")
     )

@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LAYERS = ("raw", "silver", "gold")
 SLOTS = ("a", "b")
@@ -110,7 +109,3 @@ def job_warehouse(spark: SparkSession, job: str, scope: str = "") -> Warehouse:
     """The warehouse a named job publishes to for one input; databases carry job and scope."""
     root = default_root(spark, job, scope)
     return Warehouse(spark, root, prefix=f"{job}_{scope_tag(root)}_")
-
-
-def count_rows(df: DataFrame) -> int:
-    return int(df.agg(F.count(F.lit(1))).first()[0])

@@ -104,7 +104,7 @@ def test_full_refresh_load_twice_leaves_one_copy_and_failures_keep_bronze(spark,
     loading.load_landed(files, lines, wh, "2026-05-13 00:00:00")
     bronze = wh.table("raw", "transactions")
     assert bronze.count() == first.rows_loaded == 9
-    assert set(first.rejected) == {5, 6, 7, 8, 9, 11, 13}
+    assert {r.delivery_id for r in first.rejected.collect()} == {5, 6, 7, 8, 9, 11, 13}
     # A load whose write fails (an unreadable load time under ANSI casts) publishes nothing.
     with pytest.raises(Exception):
         loading.load_landed(files, lines, wh, "not a time")
