@@ -236,12 +236,18 @@ def _families(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
         runs = _runs(hashes)
         lead = np.repeat(docs[runs], np.diff(np.append(runs, len(docs))))
         edges = np.unique(np.column_stack([lead, docs])[lead != docs], axis=0)
-        return _table({"a": edges[:, 0], "b": edges[:, 1]}, "a long, b long")
+        return _deal(edges[:, 1], edges[:, 0], np.zeros(len(edges)), buckets, by=edges[:, 0])
+
+    def edges(rows: pa.Table) -> pa.Table:
+        """An edge that many words gave becomes one row."""
+        b, a, _ = _entries(rows)
+        runs = _runs(a, b)
+        return _table({"a": a[runs], "b": b[runs].astype(np.int64)}, "a long, b long")
 
     dealt = sets.select("doc_id", "shingles").mapInArrow(deal, _ENTRIES)
-    for step in (count, rarest):
+    for step in (count, rarest, stars):
         dealt = dealt.groupBy("bucket").applyInArrow(step, _ENTRIES)
-    return dealt.groupBy("bucket").applyInArrow(stars, "a long, b long")
+    return dealt.groupBy("bucket").applyInArrow(edges, "a long, b long")
 
 
 def similar_pairs(names: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

@@ -45,7 +45,7 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np
     first = np.searchsorted(start, offsets)
     n = len(keys)
     sums = np.zeros(n, np.uint64)
-    for i in range(width):  # a shingle's hash depends on the order of its words
+    for i in range(min(width, n)):  # a shingle's hash depends on the order of its words
         sums[: n - i] = sums[: n - i] * _STEP + keys[i:]
     hashes = mixed(sums)
     out = []
