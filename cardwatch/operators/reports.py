@@ -206,9 +206,12 @@ def hour_tier_score_rollup(staged: DataFrame) -> DataFrame:
     total; ``level`` is 3, 2, 1 or 0 for those groupings."""
     rows = scored_rows(staged)
     w = F.col("weight")
-    g = rows.rollup("transaction_hour", "amount_bucket", "risk_score").agg(
-        F.sum(w).cast("long").alias("transactions"),
-        F.coalesce(F.sum(F.when(F.col(L) == 1, w)), F.lit(0)).cast("long").alias("frauds"),
+    cells = rows.groupBy("transaction_hour", "amount_bucket", "risk_score").agg(
+        F.sum(w).alias("n"), F.sum(F.when(F.col(L) == 1, w)).alias("n_fraud")
+    )
+    g = cells.rollup("transaction_hour", "amount_bucket", "risk_score").agg(
+        F.sum("n").cast("long").alias("transactions"),
+        F.coalesce(F.sum("n_fraud"), F.lit(0)).cast("long").alias("frauds"),
         (
             F.lit(3)
             - F.grouping("transaction_hour")

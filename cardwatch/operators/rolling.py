@@ -47,7 +47,7 @@ def rolling_counts(times: DataFrame, time_col: str, window: float = 3600.0) -> D
     totals = points.groupBy("b").agg(F.sum("n").alias("bt"))
     before = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select("b", F.coalesce(F.sum("bt").over(before), F.lit(0)).alias("prefix"))
-    located = within.join(F.broadcast(prefix), "b", "inner")
+    located = within.join(prefix, "b", "inner")
     c = F.col("prefix") + F.col("within")
     upper = located.filter(F.col("kind") == 0).select("t", c.alias("c_hi"))
     lower = located.filter(F.col("kind") == 1).select("t", c.alias("c_lo"))
@@ -124,27 +124,33 @@ def positions_of(rows: DataFrame, candidates: DataFrame, group: str, order_cols:
     """Exact positions (1-based, in ``order_cols`` ascending, nulls last) of a few ``candidates``
     within their group of ``rows``, without sorting ``rows``.
 
-    ``candidates`` carries ``_cand`` (a unique id) and is small (a few rows per group; it is
-    broadcast). Every row is compared with the candidates of its group only, and the matches are
-    counted right away in a partial aggregate, so no pair ever reaches a shuffle. Candidates with
-    identical keys take consecutive positions.
+    ``candidates`` carries ``_cand``, a unique id. Rows are first counted per group and value of the
+    first order column; running totals of those counts place each candidate up to its own value. Only
+    rows that share that value are compared with it on the other columns, and the matches are counted
+    in a partial aggregate. Candidates with identical keys take consecutive positions.
     """
-    key = key_struct(order_cols)
-    cand = F.broadcast(
-        candidates.select("_cand", F.col(group).alias("_cg"), key.alias("_ck"), *[F.col(c).alias(f"_c_{c}") for c in order_cols])
+    lead, key = order_cols[0], key_struct(order_cols)
+    up_to_here = Window.partitionBy("_g").orderBy(F.col("_v").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        rows.groupBy(F.col(group).alias("_g"), F.col(lead).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_g", "_v", F.coalesce(F.sum("_n").over(up_to_here), F.lit(0)).alias("_before"))
     )
-    keyed = rows.select(F.col(group).alias("_rg"), key.alias("_rk"))
-    pairs = keyed.join(cand, F.col("_rg").eqNullSafe(F.col("_cg")) & (F.col("_rk") <= F.col("_ck")), "inner")
-    counts = pairs.groupBy("_cand").agg(
-        F.count_if(F.col("_rk") < F.col("_ck")).alias("_smaller"),
+    keys = candidates.select("_cand", F.col(group).alias("_cg"), F.col(lead).alias("_cv"), key.alias("_ck"))
+    keyed = rows.select(F.col(group).alias("_rg"), F.col(lead).alias("_rv"), key.alias("_rk"))
+    same_value = F.col("_rg").eqNullSafe(F.col("_cg")) & F.col("_rv").eqNullSafe(F.col("_cv"))
+    smaller = (
+        keyed.join(keys, same_value & (F.col("_rk") < F.col("_ck")), "inner")
+        .groupBy("_cand")
+        .agg(F.count(F.lit(1)).alias("_smaller"))
     )
     same_key = Window.partitionBy("_cg", "_ck").orderBy("_cand")
     placed = (
-        candidates.select("_cand", F.col(group).alias("_cg"), key.alias("_ck"))
-        .join(counts, "_cand", "left")
+        keys.join(before, F.col("_g").eqNullSafe(F.col("_cg")) & F.col("_v").eqNullSafe(F.col("_cv")), "inner")
+        .join(smaller, "_cand", "left")
         .select(
             "_cand",
-            (F.lit(1) + F.coalesce(F.col("_smaller"), F.lit(0)) + F.row_number().over(same_key) - F.lit(1))
+            (F.col("_before") + F.coalesce(F.col("_smaller"), F.lit(0)) + F.row_number().over(same_key))
             .cast("long")
             .alias("position"),
         )
