@@ -19,7 +19,6 @@ the latest earlier batch, so a batch replayed after a restart gives the same sta
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +34,7 @@ from cardwatch.functions.columns import (
 )
 from cardwatch.schema import BRONZE_COLUMNS, VELOCITY_ORDER_BRONZE
 from cardwatch.sources.bronze import normalize_nan
+from cardwatch.streaming.state import latest_version, write_version
 
 H = "transaction_hour"
 SUMS = ["n", "label_sum", "labelled", "money", "priced", "fraud_money", "high_default", "medium_default"]
@@ -48,24 +48,14 @@ class ReportState:
         self.heads = f"{root}/report_heads"
         self.reports = f"{root}/report"
 
-    def latest_before(self, path: str, batch_id: int | None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-        scope = df if batch_id is None else df.filter(F.col("batch_id") < batch_id)
-        last = scope.agg(F.max("batch_id")).first()[0]
-        return None if last is None else df.filter(F.col("batch_id") == last).drop("batch_id")
-
     def sums_before(self, batch_id: int) -> DataFrame | None:
-        return self.latest_before(self.sums, batch_id)
+        return latest_version(self.spark, self.sums, batch_id)
 
     def heads_before(self, batch_id: int) -> DataFrame | None:
-        return self.latest_before(self.heads, batch_id)
+        return latest_version(self.spark, self.heads, batch_id)
 
     def report(self) -> DataFrame | None:
-        out = self.latest_before(self.reports, None)
-        return None if out is None else out.withColumn(H, F.col(H).cast("int"))
+        return latest_version(self.spark, self.reports)
 
 
 def batch_sums(rows: DataFrame) -> DataFrame:
@@ -136,25 +126,15 @@ def report_from(sums: DataFrame, heads: DataFrame) -> DataFrame:
     )
 
 
-def _write(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def process_batch(state: ReportState, batch: DataFrame, batch_id: int) -> None:
     rows = normalize_nan(batch.select(*BRONZE_COLUMNS))
     sums = merge_sums(state.sums_before(batch_id), batch_sums(rows))
-    _write(sums, state.sums, batch_id)
+    write_version(sums, state.sums, batch_id)
     heads = new_heads(state.heads_before(batch_id), rows)
-    _write(heads.drop("position", H), state.heads, batch_id)
-    stored_sums = state.latest_before(state.sums, batch_id + 1)
-    stored_heads = state.latest_before(state.heads, batch_id + 1)
-    _write(report_from(stored_sums, new_heads(None, stored_heads)), state.reports, batch_id)
+    write_version(heads.drop("position", H), state.heads, batch_id)
+    stored_sums = state.sums_before(batch_id + 1)
+    stored_heads = state.heads_before(batch_id + 1)
+    write_version(report_from(stored_sums, new_heads(None, stored_heads)), state.reports, batch_id)
 
 
 def start(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

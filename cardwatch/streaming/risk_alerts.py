@@ -18,14 +18,19 @@ once. Over the whole stream the alerts are exactly the HIGH rows of the fraud ma
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions.columns import HIGH_AMOUNT, HIGH_VELOCITY, hour_bucket
-from cardwatch.schema import BRONZE_COLUMNS, VELOCITY_ORDER_BRONZE
+from cardwatch.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, VELOCITY_ORDER_BRONZE
 from cardwatch.sources.bronze import normalize_nan
+from cardwatch.streaming.state import latest_version, write_version
+
+ALERT_SCHEMA = T.StructType(
+    [T.StructField("transaction_hour", T.IntegerType()), *BRONZE_SCHEMA.fields, T.StructField("batch_id", T.LongType())]
+)
 
 
 class AlertTables:
@@ -35,21 +40,12 @@ class AlertTables:
         self.alerts = f"{root.rstrip('/')}/risk_alerts"
 
     def heads_before(self, batch_id: int) -> DataFrame | None:
-        try:
-            heads = self.spark.read.parquet(self.heads)
-        except AnalysisException:
-            return None
-        last = heads.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return None
-        return heads.filter(F.col("batch_id") == last).select(*BRONZE_COLUMNS)
+        heads = latest_version(self.spark, self.heads, batch_id)
+        return None if heads is None else heads.select(*BRONZE_COLUMNS)
 
     def alert_rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.alerts)
-
-
-def _write_partition(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        """Every alert so far; no rows if none was raised."""
+        return self.spark.read.schema(ALERT_SCHEMA).parquet(self.alerts)
 
 
 def process_batch(tables: AlertTables, batch: DataFrame, batch_id: int, head_size: int = HIGH_VELOCITY) -> None:
@@ -61,12 +57,12 @@ def process_batch(tables: AlertTables, batch: DataFrame, batch_id: int, head_siz
     ranked = candidates.withColumn("transaction_hour", hour).withColumn(
         "position", F.row_number().over(Window.partitionBy("transaction_hour").orderBy(*order))
     )
-    head = ranked.filter(F.col("position") <= head_size).select(*BRONZE_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+    head = ranked.filter(F.col("position") <= head_size).select(*BRONZE_COLUMNS)
     alerts = ranked.filter((F.col("position") > head_size) & (F.col("Amount") > HIGH_AMOUNT)).select(
         "transaction_hour", *BRONZE_COLUMNS, F.lit(batch_id).alias("batch_id")
     )
-    _write_partition(alerts, tables.alerts)
-    _write_partition(head, tables.heads)
+    alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(tables.alerts)
+    write_version(head, tables.heads, batch_id)
 
 
 def start(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

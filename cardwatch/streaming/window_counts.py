@@ -8,12 +8,13 @@ the result table, which makes a replayed batch harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions.columns import count_where, money
 from cardwatch.sources.bronze import normalize_nan
+from cardwatch.streaming.state import latest_version, write_version
 
 WIDTH = 600
 
@@ -37,7 +38,7 @@ def start(stream: DataFrame, result_path: str, checkpoint: str, width: int = WID
             "fraud_transactions",
             F.col("volume").cast("decimal(38,2)").alias("volume"),
         )
-        out.write.mode("overwrite").parquet(result_path)
+        write_version(out, result_path, batch_id)
 
     writer = (
         window_counts(stream, width)
@@ -47,3 +48,8 @@ def start(stream: DataFrame, result_path: str, checkpoint: str, width: int = WID
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def result(spark: SparkSession, result_path: str) -> DataFrame | None:
+    """The window counts as of the last finished micro-batch."""
+    return latest_version(spark, result_path)

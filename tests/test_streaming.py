@@ -44,7 +44,7 @@ def test_stream_report_equals_batch_report_after_late_rows_and_a_restart(spark,
 def test_stream_windows_equal_batch_windows(spark, tmp_path):
     out, ckpt = str(tmp_path / "windows"), str(tmp_path / "ckpt")
     staged = _run_in_two_phases(spark, tmp_path, lambda s: window_counts.start(s, out, ckpt))
-    got = spark.read.parquet(out)
+    got = window_counts.result(spark, out)
     want = reports.ten_minute_windows(staged)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
