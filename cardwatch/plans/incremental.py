@@ -3,8 +3,8 @@
 A new load only changes the hours its rows fall into: velocity, score and report of every other
 hour stay as they were. So each load is applied as
 
-1. its rows are added to the Bronze history (one partition per load, replaced if the same load is
-   applied again, which makes a repeated apply harmless);
+1. its rows are added to the Bronze history, partitioned by hour, then load; applying the same load
+   again replaces them, which makes a repeated apply harmless;
 2. the touched hours are recomputed from the whole history of those hours;
 3. the recomputed hours replace theirs in the feature, mart and report tables, which are
    partitioned by hour and written with dynamic partition overwrite, so the files of untouched
@@ -18,13 +18,14 @@ keeps additive sums and each hour's ten-row head instead.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch.functions.columns import hour_bucket
 from cardwatch.operators import models
 from cardwatch.plans.warehouse import Warehouse, job_warehouse
-from cardwatch.schema import BRONZE_COLUMNS, FEATURE_COLUMNS, FRAUD_MART_COLUMNS, REPORT_COLUMNS
+from cardwatch.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, FEATURE_COLUMNS, FRAUD_MART_COLUMNS, REPORT_COLUMNS
 from cardwatch.sources.bronze import normalize_nan, read_bronze
 
 
@@ -47,8 +48,12 @@ class HourlyTables:
             return None
         return df.select(*columns)
 
-    def history_rows(self) -> DataFrame | None:
-        return self._read(self.history, BRONZE_COLUMNS)
+    def history_rows(self, hours: Column) -> DataFrame:
+        """Bronze rows of every load so far in the hours for which ``hours`` holds."""
+        schema = T.StructType(
+            [*BRONZE_SCHEMA.fields, T.StructField("transaction_hour", T.IntegerType()), T.StructField("load", T.StringType())]
+        )
+        return self.spark.read.schema(schema).parquet(self.history).filter(hours).select(*BRONZE_COLUMNS)
 
     def report_rows(self) -> DataFrame | None:
         df = self._read(self.report, REPORT_COLUMNS)
@@ -61,41 +66,39 @@ class HourlyTables:
         return self._read(self.mart, FRAUD_MART_COLUMNS)
 
 
-def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
+def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(path)
     )
 
 
-def apply_batch(tables: HourlyTables, rows: DataFrame, batch_key: str) -> None:
+def touched_hours(rows: DataFrame) -> Column:
+    """Condition on ``transaction_hour``: the hours that hold any of ``rows``. It lists them, at most
+    one number for each hour of the data's time span, so that scans can leave out other partitions."""
+    hours = [r[0] for r in rows.select(hour_bucket("Time")).distinct().collect()]
+    known = F.col("transaction_hour").isin([h for h in hours if h is not None])
+    return known | F.col("transaction_hour").isNull() if None in hours else known
+
+
+def apply_batch(tables: HourlyTables, rows: DataFrame, load: str) -> None:
     """Fold Bronze ``rows`` (one load or one micro-batch, NaN already null) into the tables.
 
-    ``batch_key`` names the history partition of these rows; applying the same key again replaces
-    that partition instead of adding the rows twice.
+    ``load`` names the rows in the history; applying the same load again replaces them instead of
+    adding them twice. Only partitions of the hours that the load touches are read or written.
     """
-    keyed = rows.select(*BRONZE_COLUMNS).withColumn("batch_key", F.lit(batch_key))
-    _replace_partitions(keyed, tables.history, "batch_key")
-    history = normalize_nan(tables.history_rows())
-
-    touched = rows.select(hour_bucket("Time").alias("transaction_hour")).distinct()
-    staged = models.stage_transactions(history).withColumn("transaction_hour", hour_bucket("transaction_time_seconds"))
-    affected = staged.join(
-        touched.withColumnRenamed("transaction_hour", "_h"),
-        staged["transaction_hour"].eqNullSafe(F.col("_h")),
-        "left_semi",
-    ).drop("transaction_hour")
-    feats = models.fraud_features(affected)
+    hours = touched_hours(rows)
+    named = rows.select(*BRONZE_COLUMNS, hour_bucket("Time").alias("transaction_hour"), F.lit(load).alias("load"))
+    # Sorted ranges give few files per hour and still split an hour that holds much of the load.
+    ranges = named.repartitionByRange("transaction_hour", "Time", "Amount")
+    _replace_partitions(ranges, tables.history, "transaction_hour", "load")
+
+    feats = models.fraud_features(models.stage_transactions(normalize_nan(tables.history_rows(hours))))
     _replace_partitions(feats, tables.features, "transaction_hour")
     # The mart and the report of the touched hours are derived from the features just written.
-    new_feats = tables.feature_rows().join(
-        touched.withColumnRenamed("transaction_hour", "_h"),
-        F.col("transaction_hour").eqNullSafe(F.col("_h")),
-        "left_semi",
-    )
-    mart = models.fraud_mart(new_feats)
+    mart = models.fraud_mart(tables.feature_rows().filter(hours))
     _replace_partitions(mart, tables.mart, "transaction_hour")
     _replace_partitions(models.reporting_mart(mart), tables.report, "transaction_hour")
 

@@ -9,6 +9,7 @@ deliveries are batched or in which order batches arrive.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import rate_pct
 from cardwatch.operators import quality
-from cardwatch.plans.warehouse import Warehouse, job_warehouse
+from cardwatch.plans.warehouse import Warehouse, job_warehouse, scope_tag
 from cardwatch.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, REQUIRED_COLUMNS
 from cardwatch.sources import landed
 from cardwatch.sources.bronze import normalize_nan, read_bronze, read_table
@@ -146,10 +147,12 @@ def header_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_day(file_name):
-    """The export day written in a delivery's file name (its first run of eight digits), or
-    ``unknown``; Bronze-by-file rows are partitioned by it."""
+    """The export day written in a delivery's file name (its first run of eight digits); Bronze-by-file
+    rows are partitioned by it. Names without a day are spread over 64 groups, so that one changed file
+    does not rewrite all of them."""
     day = F.regexp_extract(file_name, r"([0-9]{8})", 1)
-    return F.when(day == "", F.lit("unknown")).otherwise(day)
+    group = F.concat(F.lit("unknown-"), F.pmod(F.hash(file_name), F.lit(64)).cast("string"))
+    return F.when(day == "", group).otherwise(day)
 
 
 class FileBronze:
@@ -227,7 +230,7 @@ def merge_deliveries(warehouse: Warehouse, files: DataFrame, lines: DataFrame, t
     if current is not None:
         kept = (
             current.filter(F.col("file_name").isNotNull())
-            .join(F.broadcast(days), "export_day", "left_semi")
+            .join(days, "export_day", "left_semi")
             .join(changed.select("file_name"), "file_name", "left_anti")
             .select(*UPSERT_COLUMNS, "export_day")
         )
@@ -259,15 +262,24 @@ def _upsert_schema() -> T.StructType:
     return _upsert_struct()
 
 
+def delivery_batch(files: DataFrame, batches: int) -> Column:
+    """Number of a delivery's batch, from 0, when ``files`` are cut by delivery time into ``batches``
+    of about equal size; deliveries without a time are in the first."""
+    shares = [i / batches for i in range(1, batches)]
+    cuts = files.agg(F.percentile_approx("delivered_at", shares).cast("array<string>")).first()[0] if shares else None
+    later = [F.coalesce(F.col("delivered_at") > ts_literal(cut), F.lit(False)).cast("int") for cut in cuts or []]
+    return sum(later, F.lit(0))
+
+
 def latest_delivery_upsert(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
     """Merge the folder's deliveries into Bronze in ``batches`` batches by delivery time (each
     batch a Spark job over its deliveries); return Bronze after the last merge."""
     files = read_table(spark, tables_dir, "landed_files")
     lines = read_table(spark, tables_dir, "landed_lines")
     wh = job_warehouse(spark, "latest_delivery_upsert", tables_dir)
-    ranked = files.withColumn("batch", F.ntile(batches).over(Window.orderBy("delivered_at", "delivery_id")))
-    for b in range(1, batches + 1):
-        batch_files = ranked.filter(F.col("batch") == b).drop("batch")
+    numbered = files.withColumn("batch", delivery_batch(files, batches))
+    for b in range(batches):
+        batch_files = numbered.filter(F.col("batch") == b).drop("batch")
         batch_lines = lines.join(batch_files.select("delivery_id"), "delivery_id", "left_semi")
         merge_deliveries(wh, batch_files, batch_lines)
     return FileBronze(wh).rows()
@@ -316,30 +328,33 @@ def export_to_jdbc(
     return int(obs.get["rows"])
 
 
-def read_jdbc_query(spark: SparkSession, query: str, url: str = DERBY_URL, driver: str | None = DERBY_DRIVER) -> DataFrame:
-    """The result of a SQL query against a relational database, as a DataFrame."""
-    return spark.read.format("jdbc").options(**jdbc_options(url, driver)).option("query", query).load()
-
-
-def read_jdbc_table(
+def read_jdbc_query(
     spark: SparkSession,
-    table: str,
+    query: str,
     url: str = DERBY_URL,
     driver: str | None = DERBY_DRIVER,
-    partition_column: str | None = None,
-    bounds: tuple[float, float] | None = None,
+    split_by: str | None = None,
     num_partitions: int = 8,
 ) -> DataFrame:
-    """A relational table; with a numeric ``partition_column`` and bounds, read in parallel ranges."""
-    reader = spark.read.format("jdbc").options(**jdbc_options(url, driver)).option("dbtable", table)
-    if partition_column and bounds:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(bounds[0]))
-            .option("upperBound", str(bounds[1]))
-            .option("numPartitions", num_partitions)
-        )
-    return reader.load()
+    """The result of a SQL query against a relational database, as a DataFrame.
+
+    With ``split_by``, a numeric column of the result, the query is read in parallel ranges of that
+    column between its smallest and largest value; rows where it is null are read with the first range.
+    """
+    options = {**jdbc_options(url, driver), "preferTimestampNTZ": True}
+    if split_by:
+        ends = f'SELECT MIN("{split_by}") AS low_end, MAX("{split_by}") AS high_end FROM ({query}) batch'
+        low, high = spark.read.format("jdbc").options(**options, query=ends).load().first()
+        if low is not None:
+            ranges = {
+                "dbtable": f"({query}) batch",
+                "partitionColumn": split_by,
+                "lowerBound": math.floor(low),
+                "upperBound": math.floor(high) + 1,
+                "numPartitions": num_partitions,
+            }
+            return spark.read.format("jdbc").options(**options, **ranges).load()
+    return spark.read.format("jdbc").options(**options, query=query).load()
 
 
 def as_bronze(df: DataFrame) -> DataFrame:
@@ -353,21 +368,34 @@ def as_bronze(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def copy_name(job: str, tables_dir: str) -> str:
+    """Name of the relational table that holds ``job``'s copy of one input."""
+    return f"{job}_{scope_tag(tables_dir)}"
+
+
 def jdbc_bronze_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy Bronze into a relational table (truncate, then batched inserts); return it read back."""
+    table = copy_name("bronze_export", tables_dir)
     # NaN is not a value in most databases; it is exported as null.
-    n = export_to_jdbc(read_bronze(spark, tables_dir), "bronze_transactions")
+    n = export_to_jdbc(read_bronze(spark, tables_dir), table)
     log.info("exported %d rows", n)
-    return as_bronze(read_jdbc_table(spark, "bronze_transactions"))
+    return as_bronze(read_jdbc_query(spark, f"SELECT * FROM {table}", split_by="Time"))
 
 
 def jdbc_source_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 35 raw checks on a batch read by a SQL query from a relational copy of Bronze."""
-    export_to_jdbc(read_bronze(spark, tables_dir), "bronze_transactions")
-    batch = as_bronze(read_jdbc_query(spark, "SELECT * FROM bronze_transactions"))
+    table = copy_name("bronze_source", tables_dir)
+    export_to_jdbc(read_bronze(spark, tables_dir), table)
+    batch = as_bronze(read_jdbc_query(spark, f"SELECT * FROM {table}", split_by="Time"))
     return quality.raw_suite(normalize_nan(batch))
 
 
+def binary_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed data lines whose label is not exactly 0 or 1 (null counts), read before labels are
+    narrowed to whole numbers, so that 0.6 is seen as it was delivered."""
+    checks = landed.line_checks(landed.bound_lines(read_table(spark, tables_dir, "landed_lines")))
+    return checks.agg(F.count_if("bad_label").alias("bad_labels"), F.count(F.lit(1)).alias("rows"))
+
 
 def required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed delivery, the required columns its header lacks (a load stops on any)."""

@@ -387,12 +387,6 @@ def risk_score_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.select("velocity_1h", "transaction_amount", risk_score("velocity_1h", "transaction_amount").alias("risk_score"))
 
 
-def binary_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows whose label is not exactly 0 or 1 (null counts), as checked before a load."""
-    raw = read_bronze(spark, tables_dir)
-    return raw.agg(quality.bad_label_count(raw).alias("bad_labels"), F.count(F.lit(1)).alias("rows"))
-
-
 def _raw_checks_named(spark: SparkSession, tables_dir: str, check: str) -> DataFrame:
     return quality.raw_suite(read_bronze(spark, tables_dir)).filter(F.col("check_name") == check)
 

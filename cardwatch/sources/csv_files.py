@@ -10,6 +10,8 @@ silently become 0.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,14 @@ class BadLabels(ValueError):
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV files (a file, folder or glob) with every column as a string."""
+    """Headed CSV files of one header layout (a file, a folder with its subfolders, or a glob) with every
+    column as a string."""
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("recursiveFileLookup", True)
         .csv(path)
     )
 
@@ -65,3 +69,8 @@ def conform(raw: DataFrame, ingested_at: str) -> DataFrame:
 def csv_scan(spark: SparkSession, path: str, ingested_at: str) -> DataFrame:
     """Read export CSV files at ``path`` into Bronze rows (see :func:`conform`)."""
     return conform(read_export(spark, path), ingested_at)
+
+
+def scan_layouts(spark: SparkSession, folders: list[str], ingested_at: str) -> DataFrame:
+    """Bronze rows of export files sorted into one folder per header layout; each folder is one scan."""
+    return reduce(DataFrame.unionByName, [csv_scan(spark, folder, ingested_at) for folder in folders])
