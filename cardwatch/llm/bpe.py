@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from cardwatch.llm.segments import (
 )
 
 _NO_MERGE = np.int64(1) << 62
+#: Texts are decoded in groups of about so many ids, which bounds the arrays of byte positions.
+_IDS_AT_ONCE = 1 << 18
 
 
 def byte_letters() -> list[str]:
@@ -143,11 +146,17 @@ class ByteBpe:
 
     def decode(self, batch: Ids) -> list[str]:
         """The texts of these ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
-        sizes = self._sizes[batch.ids]
+        texts, offsets = [], batch.offsets.astype(np.int64)
+        cuts = np.flatnonzero(np.diff(offsets[:-1] // _IDS_AT_ONCE)) + 1
+        for begin, end in pairwise([0, *cuts.tolist(), len(offsets) - 1]):
+            texts += self._decode_group(batch.ids[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin])
+        return texts
+
+    def _decode_group(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        sizes = self._sizes[ids]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        data = self._content[ranges(self._starts[batch.ids], sizes)].tobytes()
-        cuts = ends[batch.offsets].tolist()
-        return [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        data = self._content[ranges(self._starts[ids], sizes)].tobytes()
+        return [data[a:b].decode("utf-8", "replace") for a, b in pairwise(ends[offsets].tolist())]
 
 
 def _without_overlaps(at: np.ndarray) -> np.ndarray:
