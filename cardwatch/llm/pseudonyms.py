@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 10
+#: No country code begins another, so the digits alone tell where it ends.
+COUNTRY_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
 
@@ -74,10 +76,11 @@ def card_number(value: str, key: bytes, inverse: bool = False) -> str | None:
 
 
 def phone_number(value: str, key: bytes, inverse: bool = False) -> str:
-    """The digits after the country code."""
-    head = re.match(r"\+\d+", value)[0]
-    digits = "".join(c for c in value[len(head) :] if c.isdigit())
-    return head + _refill(value[len(head) :], f"{permute(int(digits), 10 ** len(digits), key, 'phone', inverse):0{len(digits)}}")
+    """The digits after the country code, however they are spaced."""
+    digits = "".join(c for c in value if c.isdigit())
+    code = re.match(COUNTRY_CODE, digits)[0]
+    size = len(digits) - len(code)
+    return _refill(value, code + f"{permute(int(digits[len(code) :]), 10**size, key, 'phone', inverse):0{size}}")
 
 
 def ip_address(value: str, key: bytes, inverse: bool = False) -> str | None:
