@@ -171,11 +171,12 @@ def _finders() -> list[tuple[str, re.Pattern[str], Pseudonym]]:
 
 def pseudonymize(text: str, key: bytes, inverse: bool = False) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with its personal data replaced, and kind, start and end of each value in the result."""
-    if not any(c in text for c in "0123456789@="):
-        return text, []
+    # What a kind can't do without is found much faster than the kind; the others need a digit.
+    digit = re.search(r"\d", text) is not None
+    possible = {"email": "@" in text, "access key": "AKIA" in text, "password": "=" in text or ":" in text, "phone": "+" in text}
     found: list[tuple[int, int, str, str]] = []
     for kind, pattern, make in _finders():
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
+        if not possible.get(kind, digit):
             continue
         for match in pattern.finditer(text):
             new = make(match[0], key, inverse)
