@@ -11,13 +11,16 @@ import re
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 10
+#: Values with more letters and digits than this are permuted place by place, not as one number.
+LONG = 3000
 #: No country code begins another, so the digits alone tell where it ends.
 COUNTRY_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
@@ -53,6 +56,23 @@ def permute(number: int, size: int, key: bytes, tweak: str, inverse: bool = Fals
             return number
 
 
+def permute_places(places: np.ndarray, sizes: np.ndarray, key: bytes, tweak: str, inverse: bool = False) -> np.ndarray:
+    """Like `permute`, for a number given by its places, each below its size; takes time linear in their count.
+
+    Odd and even places take turns: a keyed stream drawn from all of the one side shifts the other.
+    """
+    sides, limits = [places[::2], places[1::2]], [sizes[::2], sizes[1::2]]
+    form = blake2b(tweak.encode() + sizes.tobytes(), key=key).digest()
+    for i in reversed(range(ROUNDS)) if inverse else range(ROUNDS):
+        side, n = i % 2, limits[i % 2]
+        seed = blake2b(bytes([i]) + form + sides[1 - side].tobytes(), key=key).digest()
+        shift = np.frombuffer(shake_256(seed).digest(4 * len(n)), "<u4") % n
+        sides[side] = (sides[side] + (n - shift if inverse else shift)) % n
+    out = np.empty_like(places)
+    out[::2], out[1::2] = sides
+    return out
+
+
 def luhn_digit(digits: str) -> str:
     """The check digit that completes a card number."""
     total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits)))
@@ -112,6 +132,18 @@ def letters_and_digits(value: str, key: bytes, inverse: bool = False, letters: i
 
     Values that differ only in case have pseudonyms that differ only in case.
     """
+    if len(value) > LONG:
+        chars = np.frombuffer(value.encode("utf-32-le"), "<u4")
+        upper = (chars >= ord("A")) & (chars <= ord("Z"))
+        digit, letter = (chars >= ord("0")) & (chars <= ord("9")), upper | (chars >= ord("a")) & (chars <= ord("z"))
+        moving = digit | letter
+        if moving.sum() > LONG:
+            first = np.where(digit, ord("0"), np.where(upper, ord("A"), ord("a"))).astype("<u4")[moving]
+            sizes = np.where(digit, 10, letters).astype("<u4")[moving]
+            shape = np.where(digit, ord("9"), np.where(letter, ord("a"), chars)).astype("<u4").tobytes().decode("utf-32-le")
+            new = chars.copy()
+            new[moving] = first + permute_places(chars[moving] - first, sizes, key, shape, inverse)
+            return new.tobytes().decode("utf-32-le")
     folded = [c.lower() if c.isascii() else c for c in value]
     sizes = [10 if "0" <= c <= "9" else letters if "a" <= c <= "z" else 1 for c in folded]
     number, size = 0, 1
@@ -128,8 +160,10 @@ def letters_and_digits(value: str, key: bytes, inverse: bool = False, letters: i
     return "".join(reversed(out))
 
 
-def email_address(value: str, key: bytes, inverse: bool = False) -> str:
+def email_address(value: str, key: bytes, inverse: bool = False) -> str | None:
     """Everything but the last part of the domain."""
+    if "@" not in value:
+        return None
     head, dot, last = value.rpartition(".")
     return letters_and_digits(head, key, inverse) + dot + last
 
@@ -153,7 +187,8 @@ def assigned_secret(value: str, key: bytes, inverse: bool = False) -> str:
 Pseudonym = Callable[[str, bytes, bool], str | None]
 #: How values are found, and what replaces them; None means that a value isn't valid and stays.
 KINDS: dict[str, tuple[str, Pseudonym]] = {
-    "email": (r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", email_address),
+    # A long run of characters without an address is passed over at once, not tried from each of them.
+    "email": (r"[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}|[\w.%+-]{64,}+", email_address),
     "secret": (r"(?<![^\W_])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![^\W_])", secret),
     "access key": (r"(?<![^\W_])AKIA[A-Z0-9]{16}(?![^\W_])", access_key),
     "password": (r"(?i:password|passwd|pwd|secret|api_?key)\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{6,}", assigned_secret),
