@@ -189,7 +189,7 @@ Pseudonym = Callable[[str, bytes, bool], str | None]
 KINDS: dict[str, tuple[str, Pseudonym]] = {
     # A long run of characters without an address is passed over at once, not tried from each of them.
     "email": (r"[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}|[\w.%+-]{64,}+", email_address),
-    "secret": (r"(?<![^\W_])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![^\W_])", secret),
+    "secret": (r"(?<![^\W_])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![^\W_])", secret),
     "access key": (r"(?<![^\W_])AKIA[A-Z0-9]{16}(?![^\W_])", access_key),
     "password": (r"(?i:password|passwd|pwd|secret|api_?key)\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{6,}", assigned_secret),
     "phone": (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)", phone_number),
