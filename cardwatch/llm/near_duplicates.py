@@ -27,6 +27,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,13 +147,10 @@ def _candidates(docs: DataFrame, sets: DataFrame, width: int, percent: int, buck
             told = order[runs[length > 1]]
             known, n = np.unique(docs[common], return_counts=True)
             alone = ~common
-            out = _deal(
-                np.concatenate([hashes[alone], hashes[told], hashes[told]]),
-                np.concatenate([docs[alone], np.full(2 * len(told), -1)]),
-                np.concatenate([owner[alone], np.zeros(len(told)), np.ones(len(told))]),
-                buckets,
-            )
-            yield from out.to_batches()
+            yield from _deal(hashes[alone], docs[alone], owner[alone], buckets).to_batches()
+            # Rows without documents tell of common shingles.
+            common_rows = _deal(hashes[told], docs[told], owner[told], buckets)
+            yield from common_rows.set_column(2, "docs", pa.nulls(len(common_rows), pa.binary())).to_batches()
             counts = {"hashes": [n.astype(np.uint64).tobytes()], "docs": [known.astype(np.int64).tobytes()]}
             yield from _table({"bucket": [-1 - int(known[0]) % buckets] if len(known) else [-1], "sizes": [b""], **counts}, _ENTRIES).to_batches()
 
@@ -162,11 +160,13 @@ def _candidates(docs: DataFrame, sets: DataFrame, width: int, percent: int, buck
             docs = np.frombuffer(b"".join(rows.column("docs").to_pylist()), np.int64)
             n = np.frombuffer(b"".join(rows.column("hashes").to_pylist()), np.uint64)
         else:
-            hashes, docs, owner = _entries(rows)
+            telling = rows.column("docs").is_null()
+            told = np.frombuffer(b"".join(rows.filter(telling).column("hashes").to_pylist()), np.uint64)
+            hashes, docs, owner = _entries(rows.filter(pc.invert(telling)))
             runs = _runs(hashes)
             several = np.minimum.reduceat(owner, runs) != np.maximum.reduceat(owner, runs)
-            both = np.repeat(several, np.diff(np.append(runs, len(hashes)))) & (docs >= 0)
-            docs, n = np.unique(docs[both], return_counts=True)
+            several |= np.isin(hashes[runs], told)
+            docs, n = np.unique(docs[np.repeat(several, np.diff(np.append(runs, len(hashes))))], return_counts=True)
         return _deal(n, docs, np.zeros(len(docs)), buckets, by=docs)
 
     def total(rows: pa.Table) -> pa.Table:

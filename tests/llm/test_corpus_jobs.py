@@ -39,6 +39,17 @@ def test_near_duplicates(docs):
     assert found[3] == (0, 3) and found[4] == (0, 4) and found[None][1] is None and len(found) == len(ROWS)
 
 
+def test_near_duplicates_with_negative_ids(spark):
+    def text(i, end=""):
+        return " ".join(f"t{i}w{j}" for j in range(80)) + end
+
+    # The copies are in other partitions than their originals.
+    rows = [(-i, text(i)) for i in range(1, 21)] + [(-100 - i, text(i, " end")) for i in range(1, 21)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: -100 - (-i) % 100 for i, _ in rows}
+
+
 def test_packing_and_token_files(spark, docs, tmp_path):
     tokenizer = read_tokenizer("byte_bpe_50k.json")
     pieces = packing.pack(docs, tokenizer, end_id=0, capacity=100).collect()
