@@ -64,8 +64,10 @@ def search(queries: Block, block: Block, k: int, best: dict[int, tuple[np.ndarra
             at, step, computed = at + step, step * 2, computed + len(part)
             scores = np.concatenate([scores, block.vectors[part] @ vector])
             ids = np.concatenate([ids, block.ids[part]])
-            order = np.lexsort((ids, -scores))[:k]
-            scores, ids = scores[order], ids[order]
+            order = np.lexsort((ids, -scores))
+            if len(set(ids[order[:k]].tolist())) < min(k, len(order)):  # repeated rows take one rank
+                order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
+            scores, ids = scores[order[:k]], ids[order[:k]]
         best[int(query)] = scores, ids
     return computed
 
@@ -99,13 +101,14 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, n_pivots: int =
     """The k rows with the highest inner product for each query: query_id, rank, vec_id, score.
 
     `vectors` has vec_id and an integer array `vector`; `is_query` is a condition on vec_id. A row is
-    no candidate for its own vec_id; equal scores go to the smaller vec_id. Vectors of different
-    lengths are not compared. Queries and candidates meet as blocks of thousands of rows; the number
+    no candidate for its own vec_id; equal scores go to the smaller vec_id. Rows that share a vec_id
+    take one rank, with their highest score. Vectors of different lengths are not compared. Queries and candidates meet as blocks of thousands of rows; the number
     of pairs of blocks grows with queries times rows, as an exact search over all rows must.
     """
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_pivots).collect()
     pivots = [np.array(r.vector, np.int64) for r in chosen]
-    queries, candidates = _blocks(vectors.filter(is_query), pivots, "query"), _blocks(vectors, pivots, "row")
+    queries = _blocks(vectors.filter(is_query).distinct(), pivots, "query")
+    candidates = _blocks(vectors, pivots, "row")
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -119,6 +122,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 10, n_pivots: int =
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
     merged = queries.crossJoin(candidates).mapInArrow(best, "query_id long, vec_id long, score long")
+    merged = merged.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -84,6 +84,15 @@ def test_pivot_search_equals_brute_force(spark):
     assert [tuple(r) for r in found] == expected
 
 
+def test_repeated_vectors_take_one_rank(spark):
+    rows = np.random.default_rng(3).integers(-1000, 1000, (60, 8)).tolist()
+    once = spark.createDataFrame(list(enumerate(rows)), "vec_id long, vector array<long>")
+    expected = pivot_search.top_products(once, "vec_id % 20 = 0").orderBy("query_id", "rank").collect()
+    for repeated in (once.union(once.filter("vec_id = 20")), once.union(once)):
+        found = pivot_search.top_products(repeated.coalesce(1), "vec_id % 20 = 0")
+        assert found.orderBy("query_id", "rank").collect() == expected
+
+
 def test_empty_tables(spark, docs):
     none, tokenizer = docs.filter(F.lit(False)), read_tokenizer("byte_bpe_50k.json")
     assert packing.pack(none, tokenizer, 0).isEmpty() and exact_dedup.exact_copies(none).isEmpty()
