@@ -31,15 +31,17 @@ def _standing(doc_id: str, text: str) -> Column:
     return (size * F.lit(_STEP) + place).cast("decimal(38,0)")
 
 
-def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", salts: int = SALTS) -> DataFrame:
-    """For every row: doc_id, keep_id, group_size, kept, text_sha256.
+def exact_copies(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", salts: int = SALTS, also: tuple[str, ...] = ()
+) -> DataFrame:
+    """For every row: doc_id, keep_id, group_size, kept, text_sha256, and the columns `also` of `docs`.
 
     Texts are copies if they are equal without white space; null counts as empty. Of a group, the
     longest original stays, then the smallest doc_id. Rows that repeat the doc_id of the one that
     stays are all marked kept; a group of rows without doc_id has no keep_id, and all are kept.
     """
     content = F.translate(F.coalesce(F.col(text), F.lit("")), WHITE_SPACE, "")
-    rows = docs.select(F.col(doc_id).alias("doc_id"), content.alias("content"), _standing(doc_id, text).alias("best"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), content.alias("content"), _standing(doc_id, text).alias("best"), *also)
     rows = rows.withColumn("digest", F.sha2("content", 256))
     local = rows.withColumn("salt", F.spark_partition_id() % salts)
     salted = local.groupBy("digest", "salt", "content").agg(F.max("best").alias("best"), F.count("*").alias("n"))
@@ -47,10 +49,11 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sa
     place = F.col("best") % F.lit(_STEP)
     keep = F.when(place > 0, (F.lit(_PLACES) - place).cast("long"))
     winners = groups.select("digest", keep.alias("keep_id"), F.col("n").alias("group_size"))
-    return rows.select("doc_id", "digest").join(winners, "digest").select(
+    return rows.select("doc_id", "digest", *also).join(winners, "digest").select(
         "doc_id",
         "keep_id",
         "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"),
+        *also,
     )

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardwatch.llm import (
     exact_dedup,
     near_duplicates,
@@ -93,6 +94,19 @@ def test_repeated_vectors_take_one_rank(spark):
         assert found.orderBy("query_id", "rank").collect() == expected
 
 
+def test_stages_keep_one_row_of_each_text(spark):
+    rows = [
+        (0, 2, "a b"), (1, 2, "a b"), (2, 2, "ab"), (3, 1, "ab"),  # repeated, and a shorter copy
+        (4, None, "c"), (5, None, "c"), (6, 3, "d"), (7, 4, "d"), (8, 4, "only here"),
+    ]
+    docs = spark.createDataFrame(rows, "row_id long, doc_id long, text string")
+    kept = corpus_pipeline.without_exact_copies(spark, docs, "")
+    assert sorted(r.row_id for r in kept.collect()) == [0, 4, 6, 8] and kept.columns == docs.columns
+    near = [(0, None, WORDS), (1, 9, WORDS + " end"), (2, 8, WORDS + " stop"), (3, 9, "only here"), (4, None, "nor there")]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(near, docs.schema), "")
+    assert sorted(r.row_id for r in kept.collect()) == [2, 3, 4]
+
+
 def test_empty_tables(spark, docs):
     none, tokenizer = docs.filter(F.lit(False)), read_tokenizer("byte_bpe_50k.json")
     assert packing.pack(none, tokenizer, 0).isEmpty() and exact_dedup.exact_copies(none).isEmpty()
