@@ -72,12 +72,17 @@ def search(queries: Block, block: Block, k: int, best: dict[int, tuple[np.ndarra
     return computed
 
 
-def integer_vectors(rows: DataFrame, scale: int, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """vec_id and floor(scale * x) of each component; rows with a null or non-finite value are left out."""
+def integer_vectors(
+    rows: DataFrame, scale: int, vec_id: str = "vec_id", vector: str = "embedding", also: tuple[str, ...] = ()
+) -> DataFrame:
+    """vec_id, floor(scale * x) of each component as `vector`, and the columns `also`.
+
+    Rows with a null or non-finite value are left out.
+    """
     whole = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = rows.filter(F.col(vec_id).isNotNull() & F.col(vector).isNotNull() & (F.size(vector) > 0)).filter(~whole)
     integers = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    return rows.select(F.col(vec_id).alias("vec_id"), integers.alias("vector"))
+    return rows.select(F.col(vec_id).alias("vec_id"), integers.alias("vector"), *also)
 
 
 def _blocks(rows: DataFrame, pivots: np.ndarray | list[np.ndarray], side: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.llm import (
     bpe,
     exact_dedup,
+    line_rules,
     near_duplicates,
     packing,
     pivot_search,
@@ -90,3 +91,8 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the word and line rules find in each document, and whether it stays."""
+    return line_rules.line_rules(table(spark, tables_dir, "documents")).drop("cleaned_text")
