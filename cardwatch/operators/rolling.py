@@ -16,19 +16,22 @@ T = "transaction_time_seconds"
 A = "transaction_amount"
 
 
-def rolling_counts(times: DataFrame, time_col: str, window: float = 3600.0) -> DataFrame:
+def rolling_counts(times: DataFrame, time_col: str, window: float = 3600.0, keys: list[str] | None = None) -> DataFrame:
     """Per distinct time t (input: ``time_col`` and its row count ``n``): rows with time in
-    (t - window, t], as ``rolling_count``.
+    (t - window, t], as ``rolling_count``. With ``keys``, times are counted apart for each key.
 
     rolling(t) = C(t) - C(t - window), where C(x) counts rows with time <= x. C is looked up by
     sorting data points and query points together inside buckets of ``window`` seconds, then
-    adding the rows of all earlier buckets from a per-bucket table.
+    adding the rows of all earlier buckets from a per-bucket table. No task holds more than one bucket's
+    times, or one number per bucket, of a key.
     """
+    keys = keys or []
 
     def bucket(c):
         return F.floor(c / F.lit(window))
 
     data = times.select(
+        *keys,
         bucket(F.col(time_col)).alias("b"),
         F.col(time_col).alias("x"),
         F.lit(0).alias("kind"),
@@ -37,21 +40,23 @@ def rolling_counts(times: DataFrame, time_col: str, window: float = 3600.0) -> D
     )
     shifted = F.col(time_col) - F.lit(window)
     queries = times.select(
-        bucket(shifted).alias("b"), shifted.alias("x"), F.lit(1).alias("kind"), F.col(time_col).alias("t"), F.lit(0).cast("long").alias("n")
+        *keys, bucket(shifted).alias("b"), shifted.alias("x"), F.lit(1).alias("kind"), F.col(time_col).alias("t"), F.lit(0).cast("long").alias("n")
     )
     points = data.unionByName(queries)
-    upto = Window.partitionBy("b").orderBy("x", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy(*keys, "b").orderBy("x", "kind").rowsBetween(Window.unboundedPreceding, 0)
     within = points.withColumn("within", F.sum("n").over(upto))
-    # Rows in all earlier buckets, per bucket that holds data or query points. One row per
-    # bucket (about one per hour of the span), so the global running sum here is tiny.
-    totals = points.groupBy("b").agg(F.sum("n").alias("bt"))
-    before = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select("b", F.coalesce(F.sum("bt").over(before), F.lit(0)).alias("prefix"))
-    located = within.join(prefix, "b", "inner")
+    # Rows in all earlier buckets, per bucket that holds data or query points. One row per key and
+    # bucket (about one per hour of the span), so the running sum here is tiny.
+    totals = points.groupBy(*keys, "b").agg(F.sum("n").alias("bt"))
+    before = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(*keys, "b", F.coalesce(F.sum("bt").over(before), F.lit(0)).alias("prefix"))
+    located = within.join(prefix, [*keys, "b"], "inner")
     c = F.col("prefix") + F.col("within")
-    upper = located.filter(F.col("kind") == 0).select("t", c.alias("c_hi"))
-    lower = located.filter(F.col("kind") == 1).select("t", c.alias("c_lo"))
-    return upper.join(lower, "t").select(F.col("t").alias(time_col), (F.col("c_hi") - F.col("c_lo")).cast("long").alias("rolling_count"))
+    upper = located.filter(F.col("kind") == 0).select(*keys, "t", c.alias("c_hi"))
+    lower = located.filter(F.col("kind") == 1).select(*keys, "t", c.alias("c_lo"))
+    return upper.join(lower, [*keys, "t"]).select(
+        *keys, F.col("t").alias(time_col), (F.col("c_hi") - F.col("c_lo")).cast("long").alias("rolling_count")
+    )
 
 
 def true_rolling_velocity(staged: DataFrame, window: float = 3600.0) -> DataFrame:

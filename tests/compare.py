@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("card_txns", "landed_files", "landed_lines", "expectations")
+TABLES = ("card_txns", "keyed_txns", "landed_files", "landed_lines", "expectations")
 
 
 def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
