@@ -105,11 +105,12 @@ def reporting_mart(mart: DataFrame) -> DataFrame:
     return mart.groupBy("transaction_hour").agg(*report_measures())
 
 
-def scored_rows(staged: DataFrame, k: int = HIGH_VELOCITY) -> DataFrame:
+def scored_rows(staged: DataFrame, k: int = HIGH_VELOCITY, order: list[str] = VELOCITY_ORDER_STAGED[:3]) -> DataFrame:
     """Staged rows with hour, tier, ``risk_score`` and ``weight``, for aggregates over the score.
 
-    Rows are ranked by time, amount and label only. Rows equal in these may swap places, which no
-    aggregate of these columns shows, and the scan needs no other column.
+    By default, rows are ranked by time, amount and label only. Rows equal in these may swap places, which
+    no aggregate of these columns shows, and the scan needs no other column. Aggregates that tell rows
+    apart by others need the whole ``order``.
 
     Velocity is exact for the first ``k`` rows of each hour and null (meaning "above k") for the
     rest; ``risk_score`` is exact for every row when k >= 10. Aggregate with ``weight``: see
@@ -117,7 +118,7 @@ def scored_rows(staged: DataFrame, k: int = HIGH_VELOCITY) -> DataFrame:
     """
     if k < HIGH_VELOCITY:
         raise ValueError("the risk rule needs exact velocities up to 10")
-    rows = weighted_positions(with_hour_and_tier(staged), "transaction_hour", VELOCITY_ORDER_STAGED[:3], k)
+    rows = weighted_positions(with_hour_and_tier(staged), "transaction_hour", order, k)
     capped = F.coalesce(F.col("velocity_1h"), F.lit(k + 1))
     return rows.withColumn("risk_score", risk_score(capped, "transaction_amount"))
 
@@ -126,3 +127,9 @@ def hourly_report(staged: DataFrame) -> DataFrame:
     """The hourly report straight from staged rows, equal to ``reporting_mart`` of the fraud mart
     but without the full per-hour sort: one scan aggregates, one scan finds each hour's head."""
     return scored_rows(staged).groupBy("transaction_hour").agg(*report_measures(F.col("weight")))
+
+
+def hourly_report_by_load(staged: DataFrame) -> DataFrame:
+    """The hourly report split by load time. Velocity counts all loads, so the parts add up to the report."""
+    rows = scored_rows(staged, order=VELOCITY_ORDER_STAGED)
+    return rows.groupBy("transaction_hour", "ingested_at").agg(*report_measures(F.col("weight"))).filter("total_transactions > 0")

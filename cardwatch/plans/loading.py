@@ -9,7 +9,6 @@ deliveries are batched or in which order batches arrive.
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -328,6 +327,21 @@ def export_to_jdbc(
     return int(obs.get["rows"])
 
 
+def balanced_ranges(values: DataFrame, column: str, n: int) -> list[str]:
+    """At most ``n`` SQL conditions on a numeric column that share out its rows evenly, each row once.
+
+    The cuts are measured quantiles, so a few extreme values don't leave most rows to one range. Rows where
+    the column is null are in the first. Only rows with one and the same value can't be parted.
+    """
+    shares = [i / n for i in range(1, n)]
+    cuts = sorted(set(values.select(F.col(column).cast("double").alias("v")).approxQuantile("v", shares, 1 / (8 * n)))) if shares else []
+    name, texts = f'"{column}"', [f"{cut:.17e}" for cut in cuts]
+    if not texts:
+        return ["1 = 1"]
+    between = [f"{name} >= {low} AND {name} < {high}" for low, high in zip(texts, texts[1:])]
+    return [f"{name} < {texts[0]} OR {name} IS NULL", *between, f"{name} >= {texts[-1]}"]
+
+
 def read_jdbc_query(
     spark: SparkSession,
     query: str,
@@ -338,23 +352,14 @@ def read_jdbc_query(
 ) -> DataFrame:
     """The result of a SQL query against a relational database, as a DataFrame.
 
-    With ``split_by``, a numeric column of the result, the query is read in parallel ranges of that
-    column between its smallest and largest value; rows where it is null are read with the first range.
+    With ``split_by``, a numeric column of the result, that column is read first, and then the whole
+    result over ``num_partitions`` connections in ranges of about equal row counts.
     """
-    options = {**jdbc_options(url, driver), "preferTimestampNTZ": True}
-    if split_by:
-        ends = f'SELECT MIN("{split_by}") AS low_end, MAX("{split_by}") AS high_end FROM ({query}) batch'
-        low, high = spark.read.format("jdbc").options(**options, query=ends).load().first()
-        if low is not None:
-            ranges = {
-                "dbtable": f"({query}) batch",
-                "partitionColumn": split_by,
-                "lowerBound": math.floor(low),
-                "upperBound": math.floor(high) + 1,
-                "numPartitions": num_partitions,
-            }
-            return spark.read.format("jdbc").options(**options, **ranges).load()
-    return spark.read.format("jdbc").options(**options, query=query).load()
+    options = {**jdbc_options(url, driver), "preferTimestampNTZ": "true"}
+    if not split_by:
+        return spark.read.format("jdbc").options(**options, query=query).load()
+    values = spark.read.format("jdbc").options(**options, query=f'SELECT "{split_by}" FROM ({query}) batch').load()
+    return spark.read.jdbc(url, f"({query}) batch", predicates=balanced_ranges(values, split_by, num_partitions), properties=options)
 
 
 def as_bronze(df: DataFrame) -> DataFrame:
@@ -382,6 +387,13 @@ def jdbc_bronze_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return as_bronze(read_jdbc_query(spark, f"SELECT * FROM {table}", split_by="Time"))
 
 
+def jdbc_parallel_query(spark: SparkSession, tables_dir: str, connections: int = 8) -> DataFrame:
+    """Every row that a SQL query returns from a relational copy of Bronze, read over several connections."""
+    table = copy_name("bronze_query", tables_dir)
+    export_to_jdbc(read_bronze(spark, tables_dir), table)
+    return as_bronze(read_jdbc_query(spark, f"SELECT * FROM {table}", split_by="Time", num_partitions=connections))
+
+
 def jdbc_source_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 35 raw checks on a batch read by a SQL query from a relational copy of Bronze."""
     table = copy_name("bronze_source", tables_dir)

@@ -63,6 +63,11 @@ def build_reporting_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.publish(models.hourly_report(staged(spark, tables_dir)), "gold", "reporting_mart")
 
 
+def hourly_report_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report split by load time, to see which load moved each hour."""
+    return models.hourly_report_by_load(staged(spark, tables_dir))
+
+
 def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging projection of Bronze, not published."""
     return staged(spark, tables_dir)

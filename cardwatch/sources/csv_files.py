@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators.quality import bad_label_count, extra_columns, require_columns
-from cardwatch.schema import BRONZE_COLUMNS, REQUIRED_COLUMNS
+from cardwatch.operators.quality import bad_label_count, extra_columns, quarantine_reasons, require_columns
+from cardwatch.schema import BRONZE_COLUMNS, COMPONENTS, REQUIRED_COLUMNS
 from cardwatch.sources.landed import NULL_TOKENS
 
 
@@ -42,6 +42,14 @@ def _value(c: str):
     return F.when(text.isin(*NULL_TOKENS) | text.isNull(), F.lit(None)).otherwise(text)
 
 
+def _check_header(names: list[str]) -> None:
+    """Raises ``ValueError`` naming missing columns, or naming extra ones."""
+    require_columns(names)
+    extra = extra_columns(names)
+    if extra:
+        raise ValueError(f"unexpected columns: {', '.join(extra)}")
+
+
 def conform(raw: DataFrame, ingested_at: str) -> DataFrame:
     """Checked, typed Bronze rows from string columns, stamped with one load time.
 
@@ -49,10 +57,7 @@ def conform(raw: DataFrame, ingested_at: str) -> DataFrame:
     :class:`BadLabels` when a label is not numerically 0 or 1. Unreadable numbers fail the cast
     under ANSI mode, so the load fails instead of loading nulls.
     """
-    require_columns(raw.columns)
-    extra = extra_columns(raw.columns)
-    if extra:
-        raise ValueError(f"unexpected columns: {', '.join(extra)}")
+    _check_header(raw.columns)
     typed = raw.select(
         *[_value(c).cast("double").alias(c) for c in REQUIRED_COLUMNS if c != "Class"],
         _value("Class").cast("double").alias("Class"),
@@ -74,3 +79,24 @@ def csv_scan(spark: SparkSession, path: str, ingested_at: str) -> DataFrame:
 def scan_layouts(spark: SparkSession, folders: list[str], ingested_at: str) -> DataFrame:
     """Bronze rows of export files sorted into one folder per header layout; each folder is one scan."""
     return reduce(DataFrame.unionByName, [csv_scan(spark, folder, ingested_at) for folder in folders])
+
+
+def conform_with_reasons(raw: DataFrame, ingested_at: str) -> DataFrame:
+    """Bronze rows from string columns, each with the ``reasons`` why it should be set aside.
+
+    Unlike :func:`conform`, a bad row doesn't stop the load and needs no scan of its own: a cell that is no
+    number becomes null with the reason ``unreadable_<column>``, and so does a label with a fraction.
+    """
+    _check_header(raw.columns)
+    numbers = {c: _value(c).try_cast("double") for c in REQUIRED_COLUMNS}
+    label = numbers["Class"]
+    numbers["Class"] = F.when(label == F.floor(label), label).try_cast("smallint")
+    unreadable = [F.when(_value(c).isNotNull() & numbers[c].isNull(), F.lit(f"unreadable_{c}")) for c in REQUIRED_COLUMNS]
+    stamp = F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at")
+    typed = raw.select(*[v.alias(c) for c, v in numbers.items()], stamp, F.array_compact(F.array(*unreadable)).alias("unreadable"))
+    return typed.select(*BRONZE_COLUMNS, F.concat("unreadable", quarantine_reasons(COMPONENTS)).alias("reasons"))
+
+
+def scan_with_reasons(spark: SparkSession, folders: list[str], ingested_at: str) -> DataFrame:
+    """Rows of export files with their reasons to be set aside; one folder per header layout, one scan each."""
+    return reduce(DataFrame.unionByName, [conform_with_reasons(read_export(spark, f), ingested_at) for f in folders])

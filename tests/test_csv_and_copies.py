@@ -39,6 +39,23 @@ def test_daily_run_from_csv_files_in_two_header_layouts(spark, tmp_path):
     assert [r["reasons"] for r in wh.table("raw", "transactions_quarantine").collect()] == [["null_amount"]]
 
 
+def test_bad_cells_are_set_aside_in_one_scan(spark, tmp_path):
+    bad = [(1, 20, "0.6"), (2, "12;50", 0), (3, 20, 2), ("soon", "x", "NaN")]
+    _write_csv(tmp_path / "in/1.csv", REQUIRED_COLUMNS, [(t, 20, int(t == 7)) for t in range(0, 700, 7)] + bad)
+    rows = csv_files.scan_with_reasons(spark, [str(tmp_path / "in")], TS)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
+    wh = Warehouse(spark, str(tmp_path / "wh"), prefix="csvbad_")
+    assert daily_run.run_csv(spark, [str(tmp_path / "in")], wh, TS, min_rows=100, max_rows=100).loaded_rows == 100
+    reasons = sorted(r["reasons"] for r in wh.table("raw", "transactions_quarantine").collect())
+    assert reasons == sorted([
+        ["unreadable_Class", "null_class"],
+        ["unreadable_Amount", "null_amount"],
+        ["bad_class"],
+        ["unreadable_Time", "unreadable_Amount", "null_time", "null_amount", "null_class"],
+    ])
+    assert wh.table("raw", "transactions").count() == 100
+
+
 def test_relational_copies_hold_one_copy_of_their_own_input(spark, tables_root):
     small, other = f"{tables_root}/sf0.001", f"{tables_root}/odd"
     first = loading.jdbc_bronze_export(spark, small)
@@ -47,12 +64,17 @@ def test_relational_copies_hold_one_copy_of_their_own_input(spark, tables_root):
     assert _same(first, read_bronze(spark, small))
 
 
-def test_query_over_jdbc_is_read_in_ranges_with_null_keys(spark):
-    rows = bronze_rows(spark, [(float(t), 1.0, 0) for t in range(100)] + [(None, 2.0, 1)])
+def test_query_over_jdbc_is_shared_evenly_among_connections(spark):
+    times = [float(t) for t in range(100)] + [None, -5.5, 0.25, 1e300, -1e18, 7.0, 7.0]
+    rows = bronze_rows(spark, [(t, 1.0, 0) for t in times])
     loading.export_to_jdbc(rows, "ranged_rows")
-    got = loading.read_jdbc_query(spark, "SELECT * FROM ranged_rows", split_by="Time", num_partitions=4)
-    assert got.rdd.getNumPartitions() == 4
-    assert _same(loading.as_bronze(got), rows)
+    for n in (1, 4):
+        got = loading.read_jdbc_query(spark, "SELECT * FROM ranged_rows", split_by="Time", num_partitions=n)
+        assert got.rdd.getNumPartitions() == n
+        assert max(got.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()) <= 2 * len(times) / n
+        assert _same(loading.as_bronze(got), rows)
+    nothing = loading.read_jdbc_query(spark, 'SELECT * FROM ranged_rows WHERE "Class" = 9', split_by="Time")
+    assert nothing.isEmpty()
 
 
 def test_load_reads_and_writes_only_the_hours_it_touches(spark, tmp_path):
