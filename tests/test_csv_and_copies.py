@@ -39,6 +39,21 @@ def test_daily_run_from_csv_files_in_two_header_layouts(spark, tmp_path):
     assert [r["reasons"] for r in wh.table("raw", "transactions_quarantine").collect()] == [["null_amount"]]
 
 
+def test_daily_run_rejects_bad_deliveries_whole(spark, tmp_path):
+    good = [(t, 20, int(t == 7)) for t in range(0, 700, 7)]
+    deliveries = {1: good, 2: [*good, (9, "NA", 0)], 3: [*good, (-1, 5, 0)], 4: [(5000, 700, 1)], 5: [(5000, 800, 0)] * 2, 6: [(5001, 1, "0.6")]}
+    names = {1: "a", 2: "a", 3: "b", 4: "c", 5: "c", 6: "c"}
+    for i, rows in deliveries.items():
+        _write_csv(tmp_path / f"in/delivery_id={i}/x.csv", REQUIRED_COLUMNS[:: 1 if i % 2 else -1], rows)
+    files = spark.createDataFrame([(i, n, dt.datetime(2026, 5, i)) for i, n in names.items()], "delivery_id long, file_name string, delivered_at timestamp_ntz")
+    wh = Warehouse(spark, str(tmp_path / "wh"), prefix="csvdel_")
+    assert daily_run.run_deliveries(files, str(tmp_path / "in"), wh, TS).loaded_rows == 102
+    report = {r.transaction_hour: (r.total_transactions, r.total_fraud_transactions) for r in wh.table("gold", "reporting_mart").collect()}
+    assert report == {0: (100, 1), 1: (2, 0)}
+    why = {r.delivery_id: r.reason for r in wh.table("raw", "rejected_deliveries").collect()}
+    assert why == {2: "1 unreadable cells", 3: "1 unreadable cells", 6: "1 labels not 0 or 1"}
+
+
 def test_bad_cells_are_set_aside_in_one_scan(spark, tmp_path):
     bad = [(1, 20, "0.6"), (2, "12;50", 0), (3, 20, 2), ("soon", "x", "NaN")]
     _write_csv(tmp_path / "in/1.csv", REQUIRED_COLUMNS, [(t, 20, int(t == 7)) for t in range(0, 700, 7)] + bad)
