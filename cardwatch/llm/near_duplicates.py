@@ -36,6 +36,8 @@ from cardwatch.llm.shingles import shingle_hashes, utf8_parts
 from cardwatch.operators.components import connected_components
 from cardwatch.session import ensure_checkpoint_dir
 
+#: Shingles of the corpus for each bucket that entries are dealt to; about a third of them become entries.
+BUCKET_SHINGLES = 4_000_000
 #: Texts are hashed in groups of about so many bytes.
 BATCH_BYTES = 4_000_000
 #: Families with more shingles than this are compared in blocks of about so many.
@@ -311,9 +313,11 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = set_table(texts, width).checkpoint()
+    # A bucket is held in one task, so their number grows with the shingles.
+    entries = sets.agg(F.sum("size")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), entries // BUCKET_SHINGLES)
     copies = sets.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     # Read back from storage, both sides of the join are shuffled for it, and Spark splits large groups.
     copies = copies.filter("n > 1").drop("n").checkpoint()
