@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.columns import SECONDS_PER_HOUR, exact_mean, money, rate_pct
 from cardwatch.operators.components import connected_components
 from cardwatch.operators.rolling import rolling_counts
-from cardwatch.operators.skew import spread_join
+from cardwatch.operators.skew import hot_keys, spread_join
 
 HISTORY_COLUMNS = ["prior_txns", "seconds_since_prior", "prior_avg_amount", "prior_merchants", "is_new_merchant"]
 
@@ -109,7 +109,8 @@ def cards_to_replace(txns: DataFrame) -> DataFrame:
     safe = used.join(first_frauds(txns), "card_id", "left_anti")
     suspects = merchants.filter("later_fraud_cards > 0")
     worst = F.max(F.struct("later_fraud_pct", "later_fraud_cards", (-F.col("merchant_id")).alias("m"))).alias("w")
-    return spread_join(safe, suspects, "merchant_id", "cards", total).groupBy("card_id").agg(worst).select(
+    hot = hot_keys(suspects, "merchant_id", "cards", total)
+    return spread_join(safe, suspects, "merchant_id", hot).groupBy("card_id").agg(worst).select(
         "card_id", (-F.col("w.m")).alias("suspect_merchant_id"), F.col("w.later_fraud_cards").alias("hit_cards"), F.col("w.later_fraud_pct").alias("hit_pct")
     )
 
@@ -131,7 +132,7 @@ def fraud_rings(txns: DataFrame) -> DataFrame:
     rings = parts.groupBy("ring_id").agg(
         F.count_if(F.col("kind") == 0).alias("ring_cards"), F.count_if(F.col("kind") == 1).alias("ring_merchants"), F.sum("n").alias("ring_frauds")
     )
-    joined = spread_join(cards, rings, "ring_id", "ring_cards", cards.count())
+    joined = spread_join(cards, rings, "ring_id", hot_keys(rings, "ring_id", "ring_cards", cards.count()))
     return joined.select("card_id", "ring_id", "ring_cards", "ring_merchants", "ring_frauds")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.skew import spread_join
+from cardwatch.operators.skew import hot_keys, spread_join
 from cardwatch.session import ensure_checkpoint_dir
 
 
@@ -21,12 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = (stars.count(), None)
     while True:
-        total = 2 * state[0]
         both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("n"))
-        large = spread_join(both.filter("b > a"), least, "a", "n", total).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
-        small = spread_join(large, least, "a", "n", total).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        # A node has no more rows in either join than it has neighbours.
+        hubs = hot_keys(both.groupBy("a").agg(F.count("*").alias("n")), "a", "n", 2 * state[0])
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        large = spread_join(both.filter("b > a"), least, "a", hubs).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = spread_join(large, least, "a", hubs).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         stars = small.filter("a <> b").distinct().checkpoint()
         found = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if found == state:
