@@ -46,10 +46,18 @@ class Block(NamedTuple):
 
     @classmethod
     def read(cls, packed: list[bytes]) -> Block:
-        """A block as packed by `_blocks`."""
+        """A block as packed by `_blocks`; small whole numbers become floats, whose products are exact and faster."""
         n = len(packed[0]) // 8
-        whole = [np.frombuffer(c, np.int64) for c in packed[:4]]
-        return cls(*whole[:2], whole[2].reshape(n, -1), whole[3].reshape(n, -1, 2), np.frombuffer(packed[4]).reshape(n, -1))
+        ids, labels, vectors, ranges = (np.frombuffer(c, np.int64) for c in packed[:4])
+        vectors = vectors.reshape(n, -1)
+        if vectors.shape[1] * float(np.abs(vectors).max(initial=0)) ** 2 < 2**50:
+            vectors = vectors.astype(np.float64)
+        return cls(ids, labels, vectors, ranges.reshape(n, -1, 2), np.frombuffer(packed[4]).reshape(n, -1))
+
+
+def _products(table: np.ndarray, vector: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen rows' products with a vector; many rows are not copied out first."""
+    return (table @ vector)[chosen] if 4 * len(chosen) > len(table) else table[chosen] @ vector
 
 
 def wanted_scores(anchor: int, anchors: Block, rows: Block, chosen: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +68,8 @@ def wanted_scores(anchor: int, anchors: Block, rows: Block, chosen: np.ndarray,
     ranges, summary, at = anchors.ranges[anchor], anchors.summaries[anchor], 0
     for level in LEVELS:
         n = min(level, rows.vectors.shape[1])
-        table = rows.summaries[chosen, at : at + 2 * n]
-        middle, spread = table[:, :n] @ summary[at : at + n], table[:, n:] @ summary[at + n : at + 2 * n] + _SLACK
-        at += 2 * n
+        middle, spread = (_products(rows.summaries[:, a : a + n], summary[a : a + n], chosen) for a in (at, at + n))
+        at, spread = at + 2 * n, spread + _SLACK
         least, most, needed = middle - spread, middle + spread, np.zeros(len(chosen), bool)
         for (low, high), floor in zip(ranges, floors, strict=True):
             sure = least[(least >= low) & (most <= high)]
@@ -70,7 +77,7 @@ def wanted_scores(anchor: int, anchors: Block, rows: Block, chosen: np.ndarray,
                 floor = max(floor, np.partition(sure, -k)[-k])
             needed |= (most >= max(low, floor)) & (least <= high)
         chosen = chosen[needed]
-    return chosen, rows.vectors[chosen] @ anchors.vectors[anchor]
+    return chosen, _products(rows.vectors, anchors.vectors[anchor], chosen).astype(np.int64)
 
 
 def _blocks(rows: DataFrame, side: str) -> DataFrame:
@@ -94,7 +101,7 @@ def _blocks(rows: DataFrame, side: str) -> DataFrame:
     return columns.mapInArrow(packed, ", ".join(f"{n} binary" for n in names))
 
 
-def _best_in_ranges(anchors: DataFrame, rows: DataFrame, k: int, same_label: bool) -> DataFrame:
+def _best_in_ranges(anchors: DataFrame, n_blocks: int, rows: DataFrame, k: int, same_label: bool) -> DataFrame:
     """The k best rows in each of each anchor's ranges: anchor_id, place (of the range), vec_id, score, rank.
 
     Anchors and rows meet as blocks of thousands; a task passes on its k best for each range.
@@ -123,7 +130,9 @@ def _best_in_ranges(anchors: DataFrame, rows: DataFrame, k: int, same_label: boo
             columns = np.full(len(ids), anchor), np.full(len(ids), place), ids, scores
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor_id", "place", "vec_id", "score"])
 
-    pairs = _blocks(anchors, "anchor").crossJoin(_blocks(rows, "row"))
+    # Few full blocks of anchors, so that rows are read and compared in few tasks each.
+    asked = _blocks(anchors.repartition(n_blocks), "anchor")
+    pairs = asked.crossJoin(_blocks(rows, "row"))
     merged = pairs.mapInArrow(best, "anchor_id long, place long, vec_id long, score long")
     order = Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "vec_id")
     return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
@@ -148,8 +157,8 @@ def hard_negatives(
     rows = told.groupBy("vec_id").agg(F.max(F.struct("label", "vector")).alias("row")).select("vec_id", "row.*")
     rows = rows.withColumn("ranges", F.array().cast("array<long>"))
     anything = F.array(F.lit(-(1 << 62)), F.lit(1 << 62))
-    anchors = rows.filter(is_anchor)
-    closest = _best_in_ranges(anchors.withColumn("ranges", anything), rows, positives, same_label=True).checkpoint()
+    anchors, n_blocks = rows.filter(is_anchor), 1 + vectors.filter(is_anchor).count() // BLOCK
+    closest = _best_in_ranges(anchors.withColumn("ranges", anything), n_blocks, rows, positives, same_label=True).checkpoint()
 
     def bound(score: Column, pct: int, up: bool) -> Column:
         return F.ceil(score * pct / F.lit(100).cast("decimal(3,0)")) if up else F.floor(score * pct / F.lit(100).cast("decimal(3,0)"))
@@ -157,7 +166,7 @@ def hard_negatives(
     ranges = F.flatten(F.transform("scores", lambda s: F.array(bound(s["score"], least_pct, True), bound(s["score"], most_pct, False))))
     asked = closest.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("rank", "score"))).alias("scores"))
     asked = asked.select(F.col("anchor_id").alias("vec_id"), ranges.cast("array<long>").alias("ranges"))
-    found = _best_in_ranges(anchors.drop("ranges").join(asked, "vec_id"), rows, negatives, same_label=False)
+    found = _best_in_ranges(anchors.drop("ranges").join(asked, "vec_id"), n_blocks, rows, negatives, same_label=False)
     chosen = closest.select("anchor_id", F.col("rank") - 1, F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"))
     return found.join(chosen.toDF("anchor_id", "place", "positive_id", "positive_score"), ["anchor_id", "place"]).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What separates words: the space and the controls from tab to carriage return.
-WHITE_SPACE = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+WHITE_SPACE = "[ \\t-\\r]+"
+SYMBOL = "[#*$%&|<>]"
 WINDOW = 5
 MIN_WORDS = 10
 #: Largest share of words, in percent, that may stand in repeated windows.
@@ -30,7 +30,7 @@ def _let(value: Column, body) -> Column:
 
 
 def _solid(text: Column) -> Column:
-    return F.translate(text, WHITE_SPACE, "")
+    return F.regexp_replace(text, WHITE_SPACE, "")
 
 
 def _repeated_words(words: Column) -> Column:
@@ -60,13 +60,19 @@ def _repeated_words(words: Column) -> Column:
 def text_measures(text: Column) -> Column:
     """n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of a text, as one struct."""
     text = F.coalesce(text, F.lit(""))
-    words = F.array_remove(F.split(text, "[ \\t-\\r]+"), "")
-    counted = _let(words, lambda w: F.struct(F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words")))
-    lines = F.filter(F.split(text, "\n"), lambda line: _solid(line) != "")
+    counted = _let(
+        F.array_remove(F.split(text, WHITE_SPACE), ""),
+        lambda words: F.struct(
+            F.size(words).alias("n_words"),
+            F.length(F.array_join(words, "")).alias("word_chars"),
+            _repeated_words(words).alias("n_repeat_words"),
+        ),
+    )
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "")
     return F.struct(
         counted["n_words"].cast("long").alias("n_words"),
-        F.length(_solid(text)).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        counted["word_chars"].cast("long").alias("word_chars"),
+        (F.size(F.split(text, SYMBOL)) - 1).cast("long").alias("n_symbols"),
         _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
         counted["n_repeat_words"].cast("long").alias("n_repeat_words"),
     )
@@ -102,15 +108,17 @@ def line_rules(
     key = F.struct(F.xxhash64(own_host, own_text).alias("a"), F.xxhash64(F.lit(1), own_text, own_host).alias("b"))
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
 
-    def known(line: Column) -> Column:
-        solid = F.lower(_solid(line))
+    def known(solid: Column) -> Column:
         return F.struct(F.when(solid != "", F.xxhash64(own_host, solid)).alias("line"), F.length(solid).alias("n"))
 
-    texts = docs.select(key.alias("key"), F.transform(F.split(own_text, "\n"), known).alias("lines")).distinct()
-    counts = texts.select(F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("line").count()
+    lines = F.transform(F.transform(F.split(own_text, "\n"), lambda line: F.lower(_solid(line))), known)
+    texts = docs.select(key.alias("key"), lines.alias("lines")).distinct()
+    # Outer forms add no conditions of their own, so that both uses of the texts share one shuffle.
+    counts = texts.select(F.explode_outer(F.array_distinct("lines.line")).alias("line")).groupBy("line").count()
     common = counts.filter((F.col("count") > max_documents) & F.col("line").isNotNull()).select("line", salts.alias("salt"))
-    placed = texts.select("key", F.posexplode("lines").alias("at", "l")).select("key", "at", "l.line", "l.n")
-    found = placed.withColumn("salt", F.pmod("key.a", F.lit(SALTS)).cast("int")).join(common, ["line", "salt"])
+    placed = texts.select("key", F.posexplode_outer("lines").alias("at", "l")).select("key", "at", "l.line", "l.n")
+    own = F.coalesce(F.pmod("key.a", F.lit(SALTS)).cast("int"), F.lit(0))  # never null, so the join adds no condition
+    found = placed.withColumn("salt", own).join(common, ["line", "salt"])
     removed = found.groupBy("key").agg(F.sum("n").alias("removed"), F.sort_array(F.collect_list("at")).alias("places"))
     removed = removed.withColumn("salt", salts)
 

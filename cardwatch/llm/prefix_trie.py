@@ -24,6 +24,7 @@ from cardwatch.session import ensure_checkpoint_dir
 TURN = 16
 #: Most turns in a block, but for a single longer conversation.
 BLOCK_TURNS = 1 << 18
+SALTS = 32
 NO_ENDS = hashlib.sha256().hexdigest()
 _PIECES = (
     "key binary, conv_id long, depth long, parent_conv_id long, parent_key binary, n_convs long,"
@@ -275,7 +276,10 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     ends = open_pieces.select("key", F.explode("ends").alias("conv_id")).repartition("key").sortWithinPartitions("key", "conv_id")
     merged = merged.join(ends.mapInArrow(_ends_digests, "key binary, ends_sha256 string"), "key", "left")
     merged = merged.fillna(NO_ENDS, ["ends_sha256"]).withColumn("parent_conv_id", F.lit(None).cast("long"))
-    parents = merged.select(F.col("key").alias("parent_key"), F.col("conv_id").alias("open_parent"))
+    # One prefix may be the parent of very many: its children are spread over the salts.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    parents = merged.select(F.col("key").alias("parent_key"), F.col("conv_id").alias("open_parent"), salts)
     columns = [*_NODE, "parent_key"]
-    nodes = found.filter("key is null").select(columns).union(merged.select(columns)).join(parents, "parent_key", "left")
+    nodes = found.filter("key is null").select(columns).union(merged.select(columns))
+    nodes = nodes.withColumn("salt", F.pmod(F.hash("conv_id"), F.lit(SALTS))).join(parents, ["parent_key", "salt"], "left")
     return nodes.withColumn("parent_conv_id", F.coalesce("parent_conv_id", "open_parent")).select(_NODE)
