@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b, shake_256
+from ipaddress import AddressValueError, IPv6Address
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,44 @@ def phone_number(value: str, key: bytes, inverse: bool = False) -> str:
     return _refill(value, code + f"{permute(int(digits[len(code) :]), 10**size, key, 'phone', inverse):0{size}}")
 
 
+def local_phone_number(value: str, key: bytes, inverse: bool = False) -> str:
+    """Ten digits without a country code; they move as they do after +1, so both spellings stay linked."""
+    digits = "".join(c for c in value if c.isdigit())
+    return _refill(value, f"{permute(int(digits), 10**10, key, 'phone', inverse):010}")
+
+
+def social_security_number(value: str, key: bytes, inverse: bool = False) -> str | None:
+    """Three, two and four digits. No part is all zeros, and the first is below 900 and not 666."""
+    area, group, serial = map(int, value.split("-"))
+    if area in (0, 666) or area >= 900 or not group or not serial:
+        return None
+    number = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    number, serial = divmod(permute(number, 898 * 99 * 9999, key, "ssn", inverse), 9999)
+    area, group = divmod(number, 99)
+    return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
+
+
+def _iban_digits(country: str, account: str) -> str:
+    """The check digits that belong to a country and an account."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02}"
+
+
+def bank_account(value: str, key: bytes, inverse: bool = False) -> str | None:
+    """An IBAN with right check digits, as in the pseudonym; the country and the spaces stay.
+
+    Capitals after the number may look like more groups of it, so the longest valid part counts.
+    """
+    groups = value.split(" ")
+    for n in range(len(groups), 0, -1):
+        plain = "".join(groups[:n])
+        country, account = plain[:2], plain[4:]
+        if len(plain) >= 15 and _iban_digits(country, account) == plain[2:4]:
+            moved = letters_and_digits(account, key, inverse)
+            new = iter(country + _iban_digits(country, moved) + moved)
+            return " ".join(["".join(next(new) for _ in g) for g in groups[:n]] + groups[n:])
+    return None
+
+
 def ip_address(value: str, key: bytes, inverse: bool = False) -> str | None:
     """Four numbers up to 255."""
     parts = [int(p) for p in value.split(".")]
@@ -111,20 +150,46 @@ def ip_address(value: str, key: bytes, inverse: bool = False) -> str | None:
     return ".".join(map(str, permute(int.from_bytes(bytes(parts)), 2**32, key, "ip", inverse).to_bytes(4)))
 
 
+def ip6_address(value: str, key: bytes, inverse: bool = False) -> str | None:
+    """An address of at least three written groups; the pseudonym has the usual short spelling."""
+    try:
+        number = int(IPv6Address(value))
+    except AddressValueError:
+        return None
+    if sum(map(bool, value.split(":"))) < 3:
+        return None
+    return str(IPv6Address(permute(number, 2**128, key, "ip6", inverse)))
+
+
 def calendar_date(value: str, key: bytes, inverse: bool = False) -> str | None:
-    """A day from 1900 to 2099, as year-month-day or day.month.year."""
+    """A day from 1900 to 2099, as year-month-day, day.month.year or, if only that is a day, month/day/year.
+
+    A month before the day shows only where the day is above 12, so such dates move among themselves.
+    Where a day or month is written with one digit, neither gets a leading zero in the pseudonym.
+    """
     parts = re.split(r"[-./]", value)
     year_first = len(parts[0]) == 4
     year, month, day = map(int, parts if year_first else parts[::-1])
+    month_first = "/" in value and month > 12
+    if month_first:
+        month, day = day, month
     try:
         number = date(year, month, day).toordinal() - FIRST_DAY
     except ValueError:
         return None
     if not 0 <= number < DAYS:
         return None
-    moved = date.fromordinal(permute(number, DAYS, key, "date", inverse) + FIRST_DAY)
-    new = [f"{moved.year:04}", f"{moved.month:02}", f"{moved.day:02}"]
-    return _refill(value, "".join(new if year_first else new[::-1]))
+    while True:
+        number = permute(number, DAYS, key, "date", inverse)
+        moved = date.fromordinal(number + FIRST_DAY)
+        if not month_first or moved.day > 12:
+            break
+    width = min(map(len, parts))
+    new = [f"{moved.year:04}", f"{moved.month:0{width}}", f"{moved.day:0{width}}"]
+    if year_first:
+        return "-".join(new)
+    mark = "/" if "/" in value else "."
+    return mark.join([new[1], new[2], new[0]] if month_first else new[::-1])
 
 
 def letters_and_digits(value: str, key: bytes, inverse: bool = False, letters: int = 26) -> str:
@@ -180,21 +245,38 @@ def access_key(value: str, key: bytes, inverse: bool = False) -> str:
 
 def assigned_secret(value: str, key: bytes, inverse: bool = False) -> str:
     """What is assigned to a password or the like; the name before it stays."""
-    head = re.match(r"\w+\s*[=:]\s*[\"']?", value)[0]
+    head = re.match(r"[\w-]+[\"']?\s*[=:]\s*[\"']?", value)[0]
+    return head + letters_and_digits(value[len(head) :], key, inverse)
+
+
+def bearer_token(value: str, key: bytes, inverse: bool = False) -> str:
+    """The token of an authorization header; the word before it stays."""
+    head = re.match(r"\w+\s+", value)[0]
     return head + letters_and_digits(value[len(head) :], key, inverse)
 
 
 Pseudonym = Callable[[str, bytes, bool], str | None]
+#: Names of secrets and the sign after them. "secret" is an ordinary word as well: where a colon follows it in
+#: a sentence, only a value with a digit counts.
+SECRET_NAME = (
+    r"(?:(?i:password|passwd|pwd|api[_-]?key|secret[_-]?key|(?:access|auth|refresh)[_-]?token)[\"']?\s*[=:]"
+    r"|(?i:secret)(?:[\"']\s*[=:]|\s*=|\s*:(?=\s*[\"']?[^\s\"'<>0-9]*[0-9])))"
+)
 #: How values are found, and what replaces them; None means that a value isn't valid and stays.
 KINDS: dict[str, tuple[str, Pseudonym]] = {
     # A long run of characters without an address is passed over at once, not tried from each of them.
     "email": (r"[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}|[\w.%+-]{64,}+", email_address),
     "secret": (r"(?<![^\W_])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![^\W_])", secret),
     "access key": (r"(?<![^\W_])AKIA[A-Z0-9]{16}(?![^\W_])", access_key),
-    "password": (r"(?i:password|passwd|pwd|secret|api_?key)\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{6,}", assigned_secret),
+    "password": (SECRET_NAME + r"\s*[\"']?[^\s\"'<>]{5,}[^\s\"'<>.,;:!?)]", assigned_secret),
+    "token": (r"(?<![^\W_])(?i:bearer)\s+(?=[^\s0-9]*[0-9])[\w.~+/-]{15,}[\w~+/-]=*", bearer_token),
     "phone": (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)", phone_number),
-    "date": (r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}([./])\d{2}\1\d{4})(?![\w-]|\.\d)", calendar_date),
+    "local phone": (r"(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?![\w-]|\.\d)", local_phone_number),
+    "social security": (r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-]|\.\d)", social_security_number),
+    "bank account": (r"(?<![^\W_])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![^\W_])", bank_account),
+    "date": (r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}([./])\d{1,2}\1\d{4})(?![\w/-]|\.\d)", calendar_date),
     "ip": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![^\W_]|\.\d)", ip_address),
+    "ip6": (r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])", ip6_address),
     "card": (r"(?<![\w.-])\d(?:[ -]?\d){11,18}(?![^\W_]|[.-]\d)", card_number),
 }
 
@@ -208,7 +290,8 @@ def pseudonymize(text: str, key: bytes, inverse: bool = False) -> tuple[str, lis
     """The text with its personal data replaced, and kind, start and end of each value in the result."""
     # What a kind can't do without is found much faster than the kind; the others need a digit.
     digit = re.search(r"\d", text) is not None
-    possible = {"email": "@" in text, "access key": "AKIA" in text, "password": "=" in text or ":" in text, "phone": "+" in text}
+    colon = ":" in text
+    possible = {"email": "@" in text, "access key": "AKIA" in text, "password": colon or "=" in text, "phone": "+" in text, "ip6": colon}
     found: list[tuple[int, int, str, str]] = []
     for kind, pattern, make in _finders():
         if not possible.get(kind, digit):
