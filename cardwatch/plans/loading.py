@@ -129,6 +129,13 @@ def load_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.load_file_audit(files, lines)
 
 
+def delivery_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transactions that each new delivery of a CSV file added to or removed from the one before it."""
+    files = read_table(spark, tables_dir, "landed_files")
+    lines = read_table(spark, tables_dir, "landed_lines")
+    return landed.delivery_changes(files, lines)
+
+
 def csv_cell_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine unreadable cells into a table beside the load; return the quarantined cells."""
     lines = read_table(spark, tables_dir, "landed_lines")
