@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import struct
+from base64 import b32encode
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 from uuid import UUID
 
@@ -27,6 +29,8 @@ DICTIONARY_BYTES = 16_384
 #: The dictionary is trained on so many of an archive's own records.
 TRAINING_RECORDS = 400
 LEAST_REVISITED = 100
+#: So many records of an archive are held at once while it is read.
+BATCH_RECORDS = 500
 _WINDOW = 65_536
 _END = b"\r\n\r\n"
 _FRAME = struct.Struct("<II")
@@ -39,8 +43,8 @@ class Record(NamedTuple):
     record_type: str
     url: str | None
     payload: bytes | None
-    payload_bytes: int
-    payload_digest: str
+    payload_bytes: int | None
+    payload_digest: str | None
     refers_to: int | None
 
 
@@ -49,8 +53,12 @@ def _urn(page_id: int | None) -> str:
 
 
 def _page_id(urn: str) -> int | None:
-    number = UUID(urn.strip("<>").removeprefix("urn:uuid:")).int
-    return number - (1 << 64) - (1 << 63) if number else None
+    """The page_id in a record's name; names that other writers gave hold none."""
+    try:
+        number = UUID(urn.strip("<>").removeprefix("urn:uuid:")).int
+    except ValueError:
+        return None
+    return number - (1 << 64) - (1 << 63) if number >> 64 == 1 else None
 
 
 def to_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
@@ -75,33 +83,50 @@ def to_record(page_id: int | None, url: str | None, payload: bytes, refers_to: i
 
 
 def _fields(head: bytes) -> tuple[str, dict[str, str]]:
-    first, *lines = head.decode().split("\r\n")
+    first, *lines = head.decode(errors="replace").split("\r\n")
     pairs = (line.partition(":") for line in lines)
     return first, {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def parse_record(data: bytes) -> Record:
-    """Reads an uncompressed record; ValueError if its headers, lengths or digest don't fit."""
+def _is_digest(payload: bytes, digest: str) -> bool:
+    """Whether a digest such as sha256:<hexadecimal> or sha1:<base 32> is the payload's; others can't be told."""
+    kind, _, value = digest.partition(":")
+    if kind.lower() not in ("sha1", "sha256"):
+        return True
+    found = hashlib.new(kind.lower(), payload).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == b32encode(found).decode().rstrip("=")
+
+
+def parse_record(data: bytes) -> Record | None:
+    """Reads an uncompressed record; ValueError if its headers, lengths or digest don't fit.
+
+    Records that hold no page (of the crawl itself, requests, metadata) give None. Lengths and digests that
+    other writers leave out are taken from the payload.
+    """
     head, found, rest = data.partition(_END)
     version, fields = _fields(head)
     if not found or not version.startswith("WARC/1."):
         raise ValueError("not a WARC record")
     if len(rest) != int(fields["content-length"]) + len(_END) or not rest.endswith(_END):
         raise ValueError("the record's length does not fit its header")
+    kind = fields["warc-type"]
+    if kind not in ("response", "revisit") or not fields.get("content-type", "").startswith("application/http"):
+        return None
     http, found, payload = rest[: -len(_END)].partition(_END)
     status, page = _fields(http)
-    if not found or not status.startswith("HTTP/"):
+    if kind == "response" and not (found and status.startswith("HTTP/")):
         raise ValueError("the record holds no HTTP response")
-    size, kind = int(page["content-length"]), fields["warc-type"]
-    digest = fields["warc-payload-digest"].removeprefix("sha256:")
-    refers_to = None
+    size, digest = page.get("content-length"), fields.get("warc-payload-digest", "")
+    size, refers_to = None if size is None else int(size), None
     if kind == "response":
-        if len(payload) != size or hashlib.sha256(payload).hexdigest() != digest:
+        if size not in (None, len(payload)) or not _is_digest(payload, digest):
             raise ValueError("the payload does not fit its length or digest")
-    elif kind == "revisit" and not payload:
-        payload, refers_to = None, _page_id(fields["warc-refers-to"])
+        size, digest = len(payload), hashlib.sha256(payload).hexdigest()
+    elif payload:
+        raise ValueError("a revisit holds a payload")
     else:
-        raise ValueError(f"unexpected {kind} record")
+        payload, refers_to = None, _page_id(fields.get("warc-refers-to", ""))
+    digest = digest.removeprefix("sha256:") or None
     return Record(_page_id(fields["warc-record-id"]), kind, fields.get("warc-target-uri"), payload, size, digest, refers_to)
 
 
@@ -126,7 +151,10 @@ def read_archive(data: memoryview) -> Iterator[Record]:
         if magic & ~0xF == SKIPPABLE:
             content = data[at + _FRAME.size : at + _FRAME.size + size]
             if at == 0 and magic == DICTIONARY:
-                decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(content)))
+                content = bytes(content)
+                if content.startswith(zstandard.FRAME_HEADER):  # the dictionary itself may be compressed
+                    content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+                decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
             at += _FRAME.size + size
             continue
         frame, parts = decoder.decompressobj(), []
@@ -136,7 +164,9 @@ def read_archive(data: memoryview) -> Iterator[Record]:
             part = data[at : at + _WINDOW]
             parts.append(frame.decompress(part))
             at += len(part) - len(frame.unused_data)
-        yield parse_record(b"".join(parts))
+        record = parse_record(b"".join(parts))
+        if record:
+            yield record
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -181,7 +211,8 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
         fields = pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in kept])
         for batch in batches:
             for content in batch.column(0):
-                rows = [r._asdict() for r in read_archive(memoryview(content.as_buffer()))]
-                yield pa.RecordBatch.from_pylist([{n: r[n] for n in fields.names} for r in rows], fields)
+                found = read_archive(memoryview(content.as_buffer()))
+                while rows := [{n: getattr(r, n) for n in fields.names} for r in islice(found, BATCH_RECORDS)]:
+                    yield pa.RecordBatch.from_pylist(rows, fields)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(records, ", ".join(kept))
