@@ -83,3 +83,8 @@ VELOCITY_ORDER_STAGED: list[str] = [STAGING_NAMES[c] for c in VELOCITY_ORDER_BRO
 # Spend tiers and risk scores, as the checks accept them.
 AMOUNT_TIERS: list[str] = ["micro", "small", "medium", "large"]
 RISK_SCORES: list[str] = ["LOW", "MEDIUM", "HIGH"]
+
+# Transactions that carry card and merchant ids.
+KEYED_SCHEMA = (
+    "txn_id bigint, card_id bigint, merchant_id bigint, Time double, Amount double, Class smallint, ingested_at timestamp_ntz"
+)

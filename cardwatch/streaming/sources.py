@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.schema import BRONZE_SCHEMA
+from cardwatch.schema import BRONZE_SCHEMA, KEYED_SCHEMA
 
 # A delivery package: one row per line of one delivery, with the delivery's file metadata.
 DELIVERY_LINE_SCHEMA = (
@@ -22,6 +22,11 @@ def bronze_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
     )
 
 
+def keyed_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Transactions with card and merchant ids from Parquet files added to ``folder``."""
+    return spark.readStream.schema(KEYED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
 def delivery_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Delivery packages (lines with their file metadata) added to ``folder`` as Parquet files."""
     return (
