@@ -9,8 +9,10 @@ def result_sql() -> dict[str, str]:
     """SQL stating the result of a job, by job name (DuckDB dialect), over tables registered as views under
     their names. Used to test the Spark jobs against an independent statement of the answer."""
     folder = resources.files(__package__) / "sql"
-    return {
+    sql = {
         entry.name[: -len(".sql")]: entry.read_text()
         for entry in folder.iterdir()
         if entry.name.endswith(".sql")
     }
+    # A run that was stopped and resumed ends like one that was not.
+    return sql | {"resume_after_stop": sql["gated_daily_run"]}
