@@ -73,6 +73,8 @@ def score_night(txns: DataFrame, load: dt.datetime, earlier: list[dt.datetime],
     if model:
         night["model_path"] = path("gold", "card_model_files", load)
         model.write().overwrite().save(night["model_path"])
+        # A model fresh from training holds on to its session, which can't always be sent to tasks.
+        model = card_model.PipelineModel.load(night["model_path"])
     scored = card_model.score(model, spark.read.parquet(path("silver", "card_usage", load)))
     scored = scored.withColumn("trained_until", F.lit(earlier[-1]).cast("timestamp_ntz"))
     scored.select("txn_id", "card_id", "Class", "ingested_at", "trained_until", "fraud_probability").write.mode("overwrite").parquet(night["scores"])

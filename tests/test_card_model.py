@@ -5,6 +5,8 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from cardwatch.operators import card_model
 from cardwatch.plans.cards import score_all_nights
@@ -85,3 +87,12 @@ def test_without_both_labels_there_is_no_score(spark, rows, tmp_path):
     assert set(probabilities(score_all_nights(frame(spark, harmless), wh)).values()) == {None}
     assert wh.table("gold", "card_models").first().model_path is None
     assert score_all_nights(frame(spark, []), wh).isEmpty()
+
+
+def test_nights_are_scored_in_a_session_that_has_observed_a_write(spark, rows, tmp_path):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(str(tmp_path / "observed"))
+    assert seen.get == {"n": 3}
+    two = [r for r in rows if r[6] != NIGHTS[2]]
+    scored = score_all_nights(frame(spark, two), Warehouse(spark, str(tmp_path / "wh"), prefix="nights_d_"))
+    assert scored.filter("fraud_probability is not null").count() == sum(r[6] == NIGHTS[1] for r in rows)
