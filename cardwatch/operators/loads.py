@@ -1,7 +1,7 @@
 """Load-level diagnostics on Bronze: repeated rows, redelivered rows, late rows and per-load summaries.
 
 Loads are the distinct ``ingested_at`` values; there is one per daily run, so per-load tables are
-small; adaptive execution chooses how they are joined back.
+small and are joined back by broadcast: a load's rows are never gathered in one task.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def late_rows(raw: DataFrame) -> DataFrame:
     per_load = raw.groupBy("ingested_at").agg(F.max(time).alias("load_max"))
     earlier = Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_load.select(F.col("ingested_at").alias("_load"), F.max("load_max").over(earlier).alias("watermark"))
-    joined = raw.join(marks, raw["ingested_at"] == marks["_load"], "inner")
+    joined = raw.join(F.broadcast(marks), raw["ingested_at"] == marks["_load"], "inner")
     late = joined.filter(time.isNotNull() & (time < F.col("watermark")))
     return late.select(*BRONZE_COLUMNS, "watermark", (F.col("watermark") - F.col("Time")).alias("lag_seconds"))
 
